@@ -59,10 +59,11 @@ def valid_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEE
 def landed_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER) -> DataFrame:
     """The document each key lands with: per (feed, id, page) the valid fetch with the smallest fetch_id.
 
-    Columns: feed, doc_id, page, fetch_id, fetched_at, name, document (pruned, history rotated).
+    Columns: feed, doc_id, page, fetch_id, url, fetched_at, name, document (pruned, history
+    rotated).
     """
     docs = valid_documents(spark, root, feeds)
-    return first_per_key(docs, LANDED_KEY, "fetch_id", ["fetch_id", "fetched_at", "name", "document"])
+    return first_per_key(docs, LANDED_KEY, "fetch_id", ["fetch_id", "url", "fetched_at", "name", "document"])
 
 
 def landed_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
