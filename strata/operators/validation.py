@@ -41,10 +41,21 @@ def rejection_reason(body: Column, doc: Column, keep: tuple[str, ...], not_null:
     )
 
 
+def parse_once(df: DataFrame, text: str, alias: str) -> DataFrame:
+    """Add ``alias``: the JSON ``text`` column parsed into a Variant (NULL when it does not parse).
+
+    The parse goes through a one-element ``explode``: the optimizer pushes filters on projected
+    columns below the projection and would then repeat the parse once for every reference in
+    the filter, but it cannot push a filter on a generated column below its generator, so each
+    text is parsed exactly once whatever filters follow.
+    """
+    return df.select("*", F.explode(F.array(D.parse_body(F.col(text)))).alias(alias))
+
+
 def classify(fetches: DataFrame, keep: tuple[str, ...], not_null: tuple[str, ...],
              body: str = "body") -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``reason`` (NULL for a fetch that may land)."""
-    parsed = fetches.withColumn("doc", D.parse_body(F.col(body)))
+    """Add ``doc`` (the parsed body, see ``parse_once``) and ``reason`` (NULL for a fetch that may land)."""
+    parsed = parse_once(fetches, body, "doc")
     return parsed.withColumn("reason", rejection_reason(F.col(body), F.col("doc"), keep, not_null))
 
 

@@ -20,7 +20,7 @@ from strata.plans.specs import FEED_ORDER, TABLES
 from strata.session import new_work_folder
 from strata.sources.landing import INDEX_COLUMNS, Layout, land, landed_index, read_if_exists
 from strata.sources.staging import STAGING_COLUMNS, read_staging, stage
-from strata.streaming.loaders import read_table, run_loaders
+from strata.streaming.loaders import load_batches, read_table
 
 MART_VIEWS = ("mart_category_counts", "mart_skill_counts", "mart_entity_scores", "mart_category_by_era")
 
@@ -80,14 +80,14 @@ def run_full_load(spark: SparkSession, fetch_root: str, layout: Layout, user: st
                   when: str | None = None) -> DataFrame:
     """Land all five feeds, stage the new files, load the twelve tables, then publish the marts.
 
-    Every step only handles what is new: landing skips keys already landed, staging skips files
-    already staged (stream checkpoints) and the loaders read only newly staged rows, so running
-    the job again on the same input changes nothing. The views are published after all loaders
-    have caught up.
+    Every step only handles what is new: landing skips keys already landed, staging skips
+    landing batches already staged and each table loads only staging batches it has not
+    consumed, so running the job again on the same input changes nothing. The views are
+    published after all loads have finished.
     """
     land_feeds(spark, fetch_root, layout)
     stage(spark, layout, FEED_ORDER, user, when)
-    run_loaders(spark, layout, list(TABLES))
+    load_batches(spark, layout, list(TABLES))
     publish(spark, layout)
     return table_counts(spark, layout)
 
@@ -141,7 +141,7 @@ def stage_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     layout = Layout(new_work_folder(spark, "stage"))
     land_feeds(spark, sf_dir, layout)
     stage(spark, layout, FEED_ORDER)
-    staged = _union([read_staging(spark, layout, f) for f in FEED_ORDER])
+    staged = _union([s for s in (read_staging(spark, layout, f) for f in FEED_ORDER) if s is not None])
     return staged.select(*[D.document_json(F.col(c)).alias(c) if c == "document" else F.col(c) for c in STAGING_COLUMNS])
 
 

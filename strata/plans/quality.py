@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import documents as D
 from strata.functions import urls as U
+from strata.operators.validation import parse_once
 from strata.plans.documents import landed_documents, valid_documents
 from strata.plans.marts import computed_warehouse
 from strata.plans.specs import FEED_ORDER, FEEDS, LISTINGS_TABLE
@@ -30,9 +31,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def parsed_listings(listings: DataFrame) -> DataFrame:
     """Listing fetches whose body is one JSON object: feed, fetch_id, fetched_at, count, results."""
-    doc = D.parse_body(F.col("body"))
     return (
-        listings.withColumn("_doc", doc)
+        parse_once(listings, "body", "_doc")
         .where(F.col("_doc").isNotNull() & D.is_json_object_text(F.col("body")))
         .select(
             "feed", "fetch_id", "fetched_at",

@@ -2,14 +2,16 @@
 
 Layout under a work root (a shared folder):
 
-    landing/<feed>/<doc_id>_<page>.json     one landed document per file
-    landing_index/batch=<n>/                 Parquet: feed, doc_id, page, name, fetch_id, fetched_at
-    rejected/batch=<n>/                      Parquet: fetch records that could not land, with reason
-
-A key lands the first time it is seen; later content for it is ignored. The index is written
-after the files of a batch, so a batch present in the index is complete. Re-running a batch
-rewrites the same files with the same content (the winning fetch of a key never changes, since
-new fetches only add larger fetch ids), which makes a retried or repeated run harmless.
+    landing/<feed>/batch=<n>/<doc_id>_<page>.json   one landed document per file
+    landing_index/batch=<n>/                         Parquet: feed, doc_id, page, name, fetch_id, fetched_at
+    rejected/batch=<n>/                              Parquet: fetch records that could not land, with reason
+
+A key lands the first time it is seen; later content for it is ignored. Each run lands into
+its own batch folder, so later steps find new documents by listing a few folders instead of
+tracking every file, and the index is written after the files of a batch: a batch present in
+the index is complete. Re-running a batch rewrites the same files with the same content (the
+winning fetch of a key never changes, since new fetches only add larger fetch ids), which
+makes a retried or repeated run harmless.
 """
 
 from __future__ import annotations
@@ -44,6 +46,9 @@ class Layout:
     def feed_folder(self, feed: str) -> str:
         return self._join("landing", feed)
 
+    def batch_folder(self, feed: str, batch: int) -> str:
+        return self._join("landing", feed, f"batch={batch}")
+
     @property
     def index(self) -> str:
         return self._join("landing_index")
@@ -140,7 +145,7 @@ def land(spark: SparkSession, layout: Layout, candidates: DataFrame, rejected: D
     # depend on the index that is about to change.
     fresh = not_yet_present(candidates, earlier, LANDED_KEY).select(*INDEX_COLUMNS, "document").checkpoint(eager=True)
     files = fresh.select(
-        F.col("feed").alias("folder"),
+        F.concat(F.col("feed"), F.lit(f"/batch={batch}")).alias("folder"),
         document_file_name("doc_id", "page").alias("file_name"),
         D.document_json(F.col("document")).alias("text"),
     )

@@ -1,9 +1,11 @@
-"""Staging: read landed document files back, each file once, with lineage columns.
-
-The landing folders are read as a file stream: Spark's file source keeps the names of the files
-it has consumed in the query's checkpoint, so a file is staged once however often the job runs,
-and files not ending in ``.json`` are skipped. A batch job runs the same stream with an
-``availableNow`` trigger; a continuous one with a processing-time trigger.
+"""Staging: read landed document files back into one append-only table per feed, with lineage.
+
+Table layout: ``staging/<feed>/batch=<n>/`` (Parquet: feed, doc_id, page, document (Variant),
+filename, loaded_by, loaded_at). A batch job stages whole landing batches that are in the
+landing index but not yet in the staging table, writing each to its own partition with
+overwrite, so a repeated or retried run stages nothing twice. A continuous job reads the
+landing folders as a file stream instead: Spark's file source records the files it consumed
+in the query's checkpoint, and each micro-batch is written to its own partition.
 """
 
 from __future__ import annotations
@@ -14,56 +16,95 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import audit
 from strata.functions import documents as D
-from strata.sources.landing import Layout
+from strata.operators.validation import parse_once
+from strata.sources.landing import Layout, landed_index, read_if_exists
 from strata.sources.paths import folder_exists
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 STAGING_COLUMNS = ["feed", "doc_id", "page", "document", "filename", "loaded_by", "loaded_at"]
 
 
 def read_json_documents(reader, folder: str) -> DataFrame:
-    """Each ``*.json`` file directly in ``folder`` as one untyped document (Variant ``document``)."""
-    return (
-        reader.format("json")
-        .schema("document variant")
-        .option("singleVariantColumn", "document")
-        .option("pathGlobFilter", "*.json")
-        .load(folder)
-    )
+    """Each ``*.json`` file directly in ``folder`` as one untyped document (Variant ``document``).
+
+    Landed documents are small files, one per key, so the per-file cost dominates: the binary
+    file source reads a file in one call, several times faster than the line-oriented text and
+    JSON readers. The bytes are then parsed once into a Variant; a file that does not hold
+    JSON is not a landed document and is skipped.
+    """
+    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.json").load(folder)
+    parsed = parse_once(files.select("path", F.col("content").cast("string").alias("_text")), "_text", "document")
+    return parsed.where(F.col("document").isNotNull()).select("path", "document")
 
 
 def staged_rows(raw: DataFrame, feed: str, user: str | None = None, when: str | None = None) -> DataFrame:
-    """Lineage-stamped staging rows from landed files of one feed."""
-    path = F.col("_metadata.file_path")
+    """Lineage-stamped staging rows from landed files of one feed.
+
+    ``filename`` is the file's path relative to the landing root: ``<feed>/batch=<n>/<name>.json``.
+    """
+    path = F.col("path")
     return raw.select(
         F.lit(feed).alias("feed"),
         D.path_try_as(F.col("document"), "$.id", "bigint").alias("doc_id"),
         F.coalesce(D.path_try_as(F.col("document"), "$.page", "bigint"), F.lit(0).cast("bigint")).alias("page"),
         "document",
-        F.concat(F.lit(feed + "/"), F.regexp_extract(path, r"([^/]+)$", 1)).alias("filename"),
+        F.concat(F.lit(feed + "/"), F.regexp_extract(path, r"/([^/]+/[^/]+)$", 1)).alias("filename"),
         audit.loaded_by(user).alias("loaded_by"),
         audit.loaded_at(when).alias("loaded_at"),
     )
 
 
+def read_staging(spark: SparkSession, layout: Layout, feed: str) -> DataFrame | None:
+    """A feed's staging table (with its ``batch`` column), or None before the first staging."""
+    return read_if_exists(spark, layout.staging(feed))
+
+
+def _batches(df: DataFrame | None, feed: str | None = None) -> set[int]:
+    if df is None:
+        return set()
+    if feed is not None:
+        df = df.where(F.col("feed") == feed)
+    return {int(r[0]) for r in df.select("batch").distinct().collect()}
+
+
+def stage(spark: SparkSession, layout: Layout, feeds: tuple[str, ...], user: str | None = None,
+          when: str | None = None) -> list[tuple[str, int]]:
+    """Stage every complete landing batch not staged yet; return the (feed, batch) pairs staged.
+
+    Only batch numbers reach the driver (one per landing run), never file names.
+    """
+    index = landed_index(spark, layout)
+    done = []
+    for feed in feeds:
+        todo = sorted(_batches(index, feed) - _batches(read_staging(spark, layout, feed)))
+        for batch in todo:
+            raw = read_json_documents(spark.read, layout.batch_folder(feed, batch))
+            rows = staged_rows(raw, feed, user, when)
+            rows.write.mode("overwrite").parquet(f"{layout.staging(feed)}/batch={batch}")
+            done.append((feed, batch))
+    return done
+
+
 def start_staging(spark: SparkSession, layout: Layout, feed: str, available_now: bool = True,
                   interval: str = "5 minutes", user: str | None = None, when: str | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream that appends newly landed files of ``feed`` to its staging table."""
+    """Stream newly landed files of ``feed`` (any batch folder) into its staging table."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = staged_rows(read_json_documents(reader, layout.feed_folder(feed)), feed, user, when)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", layout.checkpoint(f"stage_{feed}"))
-    )
+    rows = staged_rows(read_json_documents(reader, layout.feed_folder(feed) + "/*"), feed, user, when)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{layout.staging(feed)}/batch={epoch + 1}")
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", layout.checkpoint(f"stage_{feed}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(layout.staging(feed))
+    return writer.start()
 
 
-def stage(spark: SparkSession, layout: Layout, feeds: tuple[str, ...], user: str | None = None,
-          when: str | None = None) -> None:
-    """Stage every landed file not staged yet, for all ``feeds`` (their streams run side by side).
+def stream_stage(spark: SparkSession, layout: Layout, feeds: tuple[str, ...], user: str | None = None,
+                 when: str | None = None) -> None:
+    """Run the staging streams of ``feeds`` side by side until each has caught up.
 
     A feed whose landing folder does not exist yet has nothing to stage and is skipped.
     """
@@ -71,11 +112,3 @@ def stage(spark: SparkSession, layout: Layout, feeds: tuple[str, ...], user: str
     queries = [start_staging(spark, layout, f, True, user=user, when=when) for f in present]
     for q in queries:
         q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-
-
-def read_staging(spark: SparkSession, layout: Layout, feed: str) -> DataFrame | None:
-    from strata.sources.landing import read_if_exists
-
-    return read_if_exists(spark, layout.staging(feed))

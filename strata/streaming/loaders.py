@@ -1,10 +1,14 @@
-"""Warehouse loaders as streams: each table consumes its feed's staging table at its own pace.
+"""Warehouse loaders: each table consumes its feed's staging table at its own pace.
 
-Every consumer has its own checkpoint, so it can start late, stop and resume, and reads each
-staged document once. A micro-batch runs the table's load rules on just the new rows and writes
-them to the table's ``batch_id=<n>`` partition with overwrite, so a replayed batch (foreachBatch
-is at-least-once) replaces its own rows instead of adding them again. Link ids continue from the
-rows of earlier batches only, which keeps them identical on replay.
+Table layout: ``warehouse/<table>/batch=<n>/`` plus ``warehouse/_consumed/<table>/batch=<n>/``
+(how many staged documents that batch consumed). A batch's rows are written to its own
+partition with overwrite, so a replayed batch replaces its rows instead of adding them again,
+and link ids continue from the rows of earlier batches only, which keeps them identical on
+replay. Two ways to drive a table, one per warehouse folder:
+
+* batch: ``load_batches`` loads every staging batch the table has not consumed yet, in order;
+* stream: ``start_loader`` reads the staging table as a file stream with its own checkpoint
+  (a consumer can start late, stop and resume), one micro-batch per trigger.
 """
 
 from __future__ import annotations
@@ -28,34 +32,51 @@ def consumed_log(layout: Layout, table: str) -> str:
     return layout.table(f"_consumed/{table}")
 
 
-def append_batch(spark: SparkSession, layout: Layout, spec: TableSpec, docs: DataFrame, batch_id: int) -> None:
-    """Load one micro-batch of staged documents into one warehouse table (replay safe)."""
-    if docs.isEmpty():
-        return
+def append_batch(spark: SparkSession, layout: Layout, spec: TableSpec, docs: DataFrame, batch: int) -> None:
+    """Load one batch of staged documents into one warehouse table (replay safe)."""
     path = layout.table(spec.name)
     start = 0
     if spec.link_id:
         existing = read_if_exists(spark, path)
         if existing is not None:
-            start = existing.where(F.col("batch_id") < batch_id).count()
+            start = existing.where(F.col("batch") < batch).count()
     rows = table_rows(docs, spec, start, link_ids=spec.link_id)
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    docs.agg(F.count(F.lit(1)).alias("docs")).write.mode("overwrite").parquet(
-        f"{consumed_log(layout, spec.name)}/batch_id={batch_id}"
-    )
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    docs.agg(F.count(F.lit(1)).alias("docs")).write.mode("overwrite").parquet(f"{consumed_log(layout, spec.name)}/batch={batch}")
+
+
+def _batches(df: DataFrame | None) -> set[int]:
+    return set() if df is None else {int(r[0]) for r in df.select("batch").distinct().collect()}
+
+
+def load_batches(spark: SparkSession, layout: Layout, tables: list[str]) -> list[tuple[str, int]]:
+    """Load, table by table and in batch order, every staging batch a table has not consumed yet.
+
+    Only batch numbers (one per landing run) reach the driver.
+    """
+    done = []
+    for table in tables:
+        spec = TABLES[table]
+        staging = read_if_exists(spark, layout.staging(spec.feed))
+        todo = sorted(_batches(staging) - _batches(read_if_exists(spark, consumed_log(layout, table))))
+        for batch in todo:
+            append_batch(spark, layout, spec, staging.where(F.col("batch") == batch), batch)
+            done.append((table, batch))
+    return done
 
 
 def start_loader(spark: SparkSession, layout: Layout, table: str, available_now: bool = True,
                  interval: str = "5 minutes", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the consumer that loads ``table`` from its feed's staging table."""
+    """Start the consumer that loads ``table`` from its feed's staging table as a stream."""
     spec = TABLES[table]
     reader = spark.readStream.schema(STAGING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.parquet(layout.staging(spec.feed))
+    source = reader.parquet(layout.staging(spec.feed) + "/*")
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.sparkSession, layout, spec, batch, batch_id)
+    def load(batch: DataFrame, epoch: int) -> None:
+        if not batch.isEmpty():
+            append_batch(batch.sparkSession, layout, spec, batch, epoch)
 
     writer = source.writeStream.foreachBatch(load).option("checkpointLocation", layout.checkpoint(f"load_{table}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -63,7 +84,7 @@ def start_loader(spark: SparkSession, layout: Layout, table: str, available_now:
 
 
 def run_loaders(spark: SparkSession, layout: Layout, tables: list[str], available_now: bool = True) -> None:
-    """Run the consumers of ``tables`` side by side until each has caught up (or fail).
+    """Run the stream consumers of ``tables`` side by side until each has caught up (or fail).
 
     A table whose feed has no staging table yet has nothing to consume and is skipped.
     """
@@ -73,7 +94,7 @@ def run_loaders(spark: SparkSession, layout: Layout, tables: list[str], availabl
     for q in queries:
         try:
             q.awaitTermination()
-        except Exception as err:  # collected so that every consumer is stopped first
+        except Exception as err:  # collected so that every consumer is waited for first
             errors.append(err)
     if errors:
         raise errors[0]
@@ -82,7 +103,7 @@ def run_loaders(spark: SparkSession, layout: Layout, tables: list[str], availabl
 def read_table(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
     """A loaded warehouse table without its batch column, or None before its first load."""
     df = read_if_exists(spark, layout.table(table))
-    return None if df is None else df.drop("batch_id")
+    return None if df is None else df.drop("batch")
 
 
 def docs_consumed(spark: SparkSession, layout: Layout, table: str) -> int:

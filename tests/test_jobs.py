@@ -12,7 +12,7 @@ from strata.plans.documents import landed_documents, rejected_fetches
 from strata.plans.specs import FEED_ORDER, TABLES
 from strata.sources.landing import Layout, land, landed_index
 from strata.sources.staging import read_staging, stage
-from strata.streaming.loaders import append_batch, read_table, run_loaders
+from strata.streaming.loaders import append_batch, load_batches, read_table, run_loaders
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +26,11 @@ def _layout():
 
 def _files(folder):
     out = {}
-    for feed in os.listdir(folder):
-        for name in os.listdir(os.path.join(folder, feed)):
-            with open(os.path.join(folder, feed, name)) as fh:
-                out[f"{feed}/{name}"] = fh.read()
+    for parent, _, names in os.walk(folder):
+        for name in names:
+            path = os.path.join(parent, name)
+            with open(path) as fh:
+                out[os.path.relpath(path, folder)] = fh.read()
     return out
 
 
@@ -54,7 +55,7 @@ def test_landing_writes_each_key_once(spark, small):
     assert n == landed.select("feed", "doc_id", "page").distinct().count()
     land(spark, layout, landed_documents(spark, small))
     assert landed_index(spark, layout).count() == n
-    names = {f"{r['feed']}/{r['doc_id']}_{r['page']}.json" for r in landed.collect()}
+    names = {f"{r['feed']}/batch=1/{r['doc_id']}_{r['page']}.json" for r in landed.collect()}
     assert set(_files(layout.landing)) == names
 
 
