@@ -60,18 +60,21 @@ def classify(fetches: DataFrame, keep: tuple[str, ...], not_null: tuple[str, ...
 
 
 def prepared_documents(classified: DataFrame, keep: tuple[str, ...], optional: tuple[str, ...] = ("page",),
-                       rotate: bool = False, doc: str = "doc") -> DataFrame:
-    """Valid fetches with their landing key and pruned (and, if asked, rotated) document.
+                       transforms: tuple = (), doc: str = "doc") -> DataFrame:
+    """Valid fetches with their landing key and their document after the transform chain.
 
-    Adds ``doc_id`` (id as BIGINT), ``page`` (0 when absent), ``name`` and ``document``; the
-    parsed body is dropped so that only the kept keys travel further.
+    The chain prunes the parsed body to its kept keys, then applies each of ``transforms`` (a
+    function of the Variant document and its keys) in order. Adds ``doc_id`` (id as BIGINT),
+    ``page`` (0 when absent), ``name`` and ``document``; the parsed body is dropped so that only
+    the kept keys travel further.
     """
-    pruned = D.keep_keys(F.col(doc), keep, optional)
-    keys = list(keep) + [k for k in optional if k not in keep]
+    keys = tuple(keep) + tuple(k for k in optional if k not in keep)
+    document = D.keep_keys(F.col(doc), keep, optional)
+    for step in transforms:
+        document = step(document, keys)
     return (
         classified.where(F.col("reason").isNull())
-        .withColumn("document", pruned)
-        .withColumn("document", D.rotate_history(F.col("document"), keys) if rotate else F.col("document"))
+        .withColumn("document", document)
         .withColumn("doc_id", D.path_try_as(F.col(doc), "$.id", "bigint"))
         .withColumn("page", F.coalesce(D.path_try_as(F.col(doc), "$.page", "bigint"), F.lit(0).cast("bigint")))
         .withColumn("name", D.path_try_as(F.col(doc), "$.name", "string"))

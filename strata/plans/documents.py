@@ -40,18 +40,19 @@ def rejected_fetches(spark: SparkSession, root: str, feeds: tuple[str, ...] = FE
 
 
 def prepared(fetches: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Valid fetches of one feed with key columns and the pruned, rotated ``document``."""
-    return prepared_documents(classified_fetches(fetches, spec), spec.keep, spec.optional, spec.rotate)
+    """Valid fetches of one feed with key columns and the ``document`` after the feed's chain."""
+    return prepared_documents(classified_fetches(fetches, spec), spec.keep, spec.optional, spec.transforms)
 
 
 def valid_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER,
                     rotate: bool = True) -> DataFrame:
-    """All valid fetches: feed, fetch_id, url, fetched_at, doc_id, page, name, document."""
+    """All valid fetches: feed, fetch_id, url, fetched_at, doc_id, page, name, document.
+
+    With ``rotate`` false the documents are only pruned (the feeds' transforms are skipped).
+    """
     frames = []
     for f in feeds:
-        spec = FEEDS[f]
-        if not rotate and spec.rotate:
-            spec = FeedSpec(spec.name, spec.table, spec.keep, spec.not_null, spec.optional, False)
+        spec = FEEDS[f] if rotate else FEEDS[f].without_transforms()
         frames.append(prepared(read_fetches(spark, root, spec.table), spec))
     return _union(frames)
 

@@ -261,3 +261,54 @@ def era_check_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     listings = read_fetches(spark, sf_dir, LISTINGS_TABLE, ("feed", "fetch_id", "fetched_at", "body"))
     era_valid = valid_documents(spark, sf_dir, ("era",)).select("doc_id", "fetched_at")
     return era_checks(listings, era_valid)
+
+
+# -- coverage gaps and stat drift --------------------------------------------------------------
+
+
+def orphans(families: DataFrame, entities: DataFrame, era_families: DataFrame, family_members: DataFrame) -> DataFrame:
+    """Landed families that no era lists and landed entities that no family lists.
+
+    Such documents can never have a debut era, so they drop out of the category-by-era mart.
+    Names are compared exactly. Both checks are anti joins against the distinct listed names.
+    """
+    listed_families = era_families.where(F.col("family").isNotNull()).select(F.col("family").alias("name")).distinct()
+    listed_entities = family_members.where(F.col("entity").isNotNull()).select(F.col("entity").alias("name")).distinct()
+    lonely_families = families.join(listed_families, "name", "left_anti").withColumn("reason", F.lit("family_without_era"))
+    lonely_entities = entities.join(listed_entities, "name", "left_anti").withColumn("reason", F.lit("entity_without_family"))
+    return lonely_families.unionByName(lonely_entities).select("feed", "doc_id", "name", "fetch_id", "reason")
+
+
+def orphan_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Families no era lists and entities no family lists, with their landed fetch."""
+    landed = landed_documents(spark, sf_dir, ("entity", "family", "era"))
+    w = computed_warehouse(spark, sf_dir, ["era_families", "family_members"])
+    return orphans(
+        landed.where(F.col("feed") == "family").where(F.col("page") == 0),
+        landed.where(F.col("feed") == "entity"),
+        w["era_families"],
+        w["family_members"],
+    )
+
+
+def stat_profile(stats: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stat name: value count, NULL count, min, max, mean and approximate quartiles.
+
+    One aggregate with map-side partial steps; the quartiles come from Spark's mergeable
+    quantile sketch (``percentile_approx``), so a stat carried by every entity needs no sort.
+    """
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    return stats.groupBy("stat").agg(
+        F.count("value").cast("bigint").alias("values"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("nulls"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        quartiles.alias("_q"),
+    ).select("stat", "values", "nulls", "min_value", "max_value", "mean_value",
+             F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
+def stat_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distribution of each stat over the landed entity documents."""
+    return stat_profile(computed_warehouse(spark, sf_dir, ["entity_stats"])["entity_stats"])

@@ -7,17 +7,25 @@ live here; the operators only see paths, column names and types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column as SparkColumn
+
+from strata.functions.documents import rotate_history
+
+# A document step: (pruned Variant document, its top-level keys) -> new Variant document.
+DocumentStep = Callable[[SparkColumn, tuple[str, ...]], SparkColumn]
 
 
 @dataclass(frozen=True)
 class FeedSpec:
     """One document feed.
 
-    ``keep``      top-level keys a landed document keeps; every one must be present.
-    ``optional``  keys kept only when present (the page number of a paged document).
-    ``not_null``  kept keys whose JSON value may not be null for the document to land.
-    ``rotate``    whether the embedded category history is rotated before landing.
+    ``keep``        top-level keys a landed document keeps; every one must be present.
+    ``optional``    keys kept only when present (the page number of a paged document).
+    ``not_null``    kept keys whose JSON value may not be null for the document to land.
+    ``transforms``  document steps applied in order after pruning, exactly once, before landing.
     """
 
     name: str
@@ -25,7 +33,19 @@ class FeedSpec:
     keep: tuple[str, ...]
     not_null: tuple[str, ...] = ("id", "name")
     optional: tuple[str, ...] = ("page",)
-    rotate: bool = False
+    transforms: tuple[DocumentStep, ...] = ()
+
+    @property
+    def kept_keys(self) -> tuple[str, ...]:
+        return self.keep + tuple(k for k in self.optional if k not in self.keep)
+
+    def without_transforms(self) -> "FeedSpec":
+        return replace(self, transforms=())
+
+
+def restore_original_categories(doc: SparkColumn, keys: tuple[str, ...]) -> SparkColumn:
+    """The entity feed's step: rotate the category history so the current list is the original."""
+    return rotate_history(doc, keys)
 
 
 # The five document feeds: feed name, fetch table, kept keys.
@@ -35,7 +55,7 @@ FEEDS: dict[str, FeedSpec] = {
         "entity_docs",
         ("id", "name", "stats", "past_categories", "categories"),
         not_null=("id", "name", "past_categories"),
-        rotate=True,
+        transforms=(restore_original_categories,),
     ),
     "category": FeedSpec("category", "category_docs", ("id", "name", "members")),
     "skill": FeedSpec("skill", "skill_docs", ("id", "name", "learned_by")),
@@ -49,7 +69,7 @@ LISTINGS_TABLE = "listings"
 
 
 @dataclass(frozen=True)
-class Column:
+class Column:  # a warehouse column spec, not a Spark Column
     """A warehouse column: ``name`` taken from ``path`` of ``source`` and cast to ``dtype``.
 
     ``source`` is ``"doc"`` for the document itself, ``"outer"`` for an element of the first

@@ -120,3 +120,20 @@ def test_rotation_laws(spark, n):
     for _ in range(n + 1):
         rotated = rotated.select(D.rotate_history(F.col("v"), keys).alias("v"))
     assert json.loads(rotated.select(F.to_json("v")).first()[0]) == doc
+
+
+def test_stat_profile_against_exact_values(spark):
+    import statistics
+
+    values = [5, 1, 9, None, 3, 3, 7, 11, None, 2]
+    df = spark.createDataFrame([("s", v) for v in values] + [("t", None)], "stat string, value long")
+    from strata.plans.quality import stat_profile
+
+    got = {r["stat"]: r for r in stat_profile(df).collect()}
+    present = sorted(v for v in values if v is not None)
+    s = got["s"]
+    assert (s["values"], s["nulls"], s["min_value"], s["max_value"]) == (len(present), 2, 1, 11)
+    assert abs(s["mean_value"] - statistics.mean(present)) < 1e-9
+    middle = len(present) // 2
+    assert any(abs(i - middle) <= 1 for i, v in enumerate(present) if v == s["median"])
+    assert (got["t"]["values"], got["t"]["nulls"], got["t"]["median"]) == (0, 1, None)
