@@ -69,12 +69,13 @@ def prepared_documents(classified: DataFrame, keep: tuple[str, ...], optional: t
     the kept keys travel further.
     """
     keys = tuple(keep) + tuple(k for k in optional if k not in keep)
-    document = D.keep_keys(F.col(doc), keep, optional)
+    out = classified.where(F.col("reason").isNull()).withColumn("document", D.keep_keys(F.col(doc), keep, optional))
+    # Each step reads the previous step's projected column: a step refers to its input many
+    # times, and handing it the input's expression tree would rebuild that tree at every use.
     for step in transforms:
-        document = step(document, keys)
+        out = out.withColumn("document", step(F.col("document"), keys))
     return (
-        classified.where(F.col("reason").isNull())
-        .withColumn("document", document)
+        out
         .withColumn("doc_id", D.path_try_as(F.col(doc), "$.id", "bigint"))
         .withColumn("page", F.coalesce(D.path_try_as(F.col(doc), "$.page", "bigint"), F.lit(0).cast("bigint")))
         .withColumn("name", D.path_try_as(F.col(doc), "$.name", "string"))

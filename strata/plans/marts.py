@@ -34,7 +34,7 @@ class Warehouse:
 def computed_warehouse(spark: SparkSession, sf_dir: str, names: list[str]) -> Warehouse:
     """Warehouse tables computed straight from the fetch tables (no link ids; marts do not read them).
 
-    The landed documents of all feeds the tables need are computed in one plan and shared.
+    The landed documents of the feeds the tables need are defined once; each table reads them.
     """
     feeds = tuple(sorted({TABLES[n].feed for n in names}))
     landed = landed_documents(spark, sf_dir, feeds)
@@ -121,7 +121,14 @@ def category_entries(categories: DataFrame, eras: DataFrame, family_members: Dat
         "category", F.col("debut_era").alias("era_id"), "entity"
     )
     names = categories.select(F.col("name").alias("category")).distinct()
-    debut_events = names.join(entered, "category", "left").select("category", "era_id", "entity")
+    # A left join of the few names to the entry rows would shuffle on category, and one
+    # category may hold a large share of all entities. A semi join against the small name table
+    # (broadcast once measured) keeps the entry rows where they are; names without entries are
+    # found from the distinct entered categories, a partial aggregate.
+    with_entries = entered.join(names, "category", "left_semi")
+    empty = names.join(entered.select("category").distinct(), "category", "left_anti").select(
+        "category", F.lit(None).cast("bigint").alias("era_id"), F.lit(None).cast("string").alias("entity"))
+    debut_events = with_entries.select("category", "era_id", "entity").unionByName(empty)
     successors = era_successor_table(eras)
     era_ids = eras.select(F.col("name").alias("era_name"), F.col("id").alias("_era"))
     change_events = (
@@ -148,6 +155,7 @@ def category_era_long(entries: DataFrame) -> DataFrame:
 
 
 def entries_of(w: Warehouse) -> DataFrame:
+    """Entry events over the tables of a warehouse."""
     return category_entries(w["categories"], w["eras"], w["family_members"], w["era_families"],
                             w["initial_categories"], w["era_categories"], w["category_history"])
 
