@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import documents as D
 from strata.operators.first_wins import first_per_key
-from strata.operators.validation import classify, prepared_documents
+from strata.operators.validation import NULL_VALUE, classify, prepared_documents
 from strata.plans.specs import FEED_ORDER, FEEDS, FeedSpec
 from strata.sources.tables import read_fetches
 
@@ -85,9 +85,19 @@ def validate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every valid fetch pruned to its feed's kept keys (subtrees intact, no rotation), as JSON."""
-    docs = valid_documents(spark, sf_dir, rotate=False)
-    return docs.select("fetch_id", "feed", D.document_json(F.col("document")).alias("document")).dropDuplicates(["fetch_id"])
+    """Every fetch whose body is a JSON object holding all kept keys, pruned to them, as JSON.
+
+    Subtrees are kept intact and nothing is rotated. A kept key holding JSON null counts as
+    present, so fetches that landing rejects for a null id or name are pruned here too.
+    """
+    frames = []
+    for f in FEED_ORDER:
+        spec = FEEDS[f]
+        fetches = feed_fetches(spark, sf_dir, f)
+        holding = fetches.where(F.col("reason").isNull() | (F.col("reason") == NULL_VALUE))
+        frames.append(holding.select("fetch_id", "feed", D.keep_keys(F.col("doc"), spec.keep, spec.optional).alias("document")))
+    pruned = _union(frames)
+    return pruned.select("fetch_id", "feed", D.document_json(F.col("document")).alias("document")).dropDuplicates(["fetch_id"])
 
 
 _HISTORY_TYPE = "array<struct<era:struct<name:string>,categories:array<struct<category:struct<name:string>>>>>"

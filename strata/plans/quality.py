@@ -16,6 +16,8 @@ from strata.plans.specs import FEED_ORDER, FEEDS, LISTINGS_TABLE
 from strata.sources.tables import read_fetches
 
 _RESULTS_TYPE = "array<struct<name:string,url:string>>"
+# Variant type names of whole numbers.
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Outcome messages of the daily era check, as the check log records them.
 NO_NEW_ERAS_MESSAGE = "No new generations!"
@@ -37,6 +39,7 @@ def parsed_listings(listings: DataFrame) -> DataFrame:
         .select(
             "feed", "fetch_id", "fetched_at",
             D.path_try_as(F.col("_doc"), "$.count", "bigint").alias("count"),
+            F.schema_of_variant(D.key_value(F.col("_doc"), "count")).isin(*_INTEGER_TYPES).alias("count_is_integer"),
             D.path_try_as(F.col("_doc"), "$.results", _RESULTS_TYPE).alias("results"),
         )
     )
@@ -85,9 +88,18 @@ def count_drift_report(listings: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def count_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per feed, listed against landed document counts: is a fetch run due?"""
+    """Per feed, listed against landed document counts: is a fetch run due?
+
+    Every feed that has fetch records gets a row, even with nothing listed or landed.
+    """
     listings = read_fetches(spark, sf_dir, LISTINGS_TABLE, ("feed", "fetch_id", "fetched_at", "body"))
-    return count_drift_report(listings, landed_documents(spark, sf_dir))
+    report = count_drift_report(listings, landed_documents(spark, sf_dir))
+    fetched = _union([read_fetches(spark, sf_dir, FEEDS[f].table, ("fetch_id",)).limit(1).select(F.lit(f).alias("feed"))
+                      for f in FEED_ORDER])
+    missing = fetched.join(report.select("feed"), "feed", "left_anti").select(
+        "feed", F.lit(0).cast("bigint").alias("listed"), F.lit(0).cast("bigint").alias("landed"),
+        F.lit(0).cast("bigint").alias("new_docs"), F.lit(False).alias("has_new"))
+    return report.unionByName(missing)
 
 
 def coverage(listings: DataFrame, fetched: DataFrame, landed: DataFrame) -> DataFrame:
@@ -233,7 +245,7 @@ def era_checks(listings: DataFrame, era_fetches: DataFrame) -> DataFrame:
     """
     checks = (
         parsed_listings(listings.where(F.col("feed") == "era"))
-        .where(F.col("count").isNotNull())
+        .where(F.col("count").isNotNull() & F.col("count_is_integer"))
         .dropDuplicates(["fetch_id"])
         .select("fetch_id", F.col("fetched_at").alias("check_time"), F.col("count").alias("advertised"))
     )

@@ -25,7 +25,11 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-@pytest.mark.parametrize("name", sql.available())
+# Documents are compared as JSON values, not text: see test_keep_keys_documents_as_json_values.
+JSON_VALUED = {"keep_keys"}
+
+
+@pytest.mark.parametrize("name", [n for n in sql.available() if n not in JSON_VALUED])
 def test_query_matches_statement(spark, folder, name):
     df = _function(name)(spark, folder)
     con = duck(folder)
@@ -48,3 +52,16 @@ def test_link_table_rows_and_ids(spark, folder, table):
     assert_same_rows(got, expected)
     ids = sorted(r["link_id"] for r in rows)
     assert ids == list(range(1, len(rows) + 1))
+
+
+def test_keep_keys_documents_as_json_values(spark, folder):
+    import json
+
+    got = {r["fetch_id"]: (r["feed"], json.loads(r["document"])) for r in documents.keep_keys(spark, folder).collect()}
+    expected = {}
+    for fetch_id, feed, kept, has_page, page_value in duck(folder).execute(sql.statement("keep_keys")).fetchall():
+        doc = json.loads(kept)
+        if has_page:
+            doc["page"] = json.loads(page_value)
+        expected[fetch_id] = (feed, doc)
+    assert got == expected
