@@ -86,7 +86,7 @@ def document_file_name(doc_id, page) -> F.Column:
     return F.concat(F.col(doc_id).cast("string"), F.lit("_"), F.col(page).cast("string"), F.lit(".json"))
 
 
-def _file_writer(root: str):
+def _file_writer(root: str, passthrough: list[str]):
     def write(batches):
         from pyarrow import fs as pafs
 
@@ -100,20 +100,27 @@ def _file_writer(root: str):
                     made.add(target)
                 with filesystem.open_output_stream(f"{target}/{file_name}") as out:
                     out.write(text.encode("utf-8"))
-            yield pd.DataFrame({"files": [len(pdf)]})
+            yield pdf[passthrough] if passthrough else pd.DataFrame({"files": [len(pdf)]})
 
     return write
 
 
-def write_text_files(rows: DataFrame, root: str) -> int:
-    """Write each row's ``text`` to ``<root>/<folder>/<file_name>`` from inside the tasks.
+def written_text_files(rows: DataFrame, root: str, passthrough: list[str]) -> DataFrame:
+    """Lazily write each row's ``text`` to ``<root>/<folder>/<file_name>``; yields ``passthrough``.
 
     Spark's file writers name their own part files; a landing zone needs one file per key with
     a chosen name. Each task writes its rows through Arrow's file system layer (local, HDFS or
-    object stores by URI), so the work is spread over the cluster and nothing passes through
-    the driver but a count. Names are deterministic, so a retried task rewrites the same files.
+    object stores by URI), so the work is spread over the cluster, and hands the ``passthrough``
+    columns of the rows it wrote on to the rest of the plan. Names are deterministic, so a
+    retried task rewrites the same files.
     """
-    written = rows.select("folder", "file_name", "text").mapInPandas(_file_writer(root), "files long")
+    schema = rows.select(*passthrough).schema
+    return rows.select("folder", "file_name", "text", *passthrough).mapInPandas(_file_writer(root, passthrough), schema)
+
+
+def write_text_files(rows: DataFrame, root: str) -> int:
+    """Write each row's ``text`` to ``<root>/<folder>/<file_name>``; return the number of files."""
+    written = rows.select("folder", "file_name", "text").mapInPandas(_file_writer(root, []), "files long")
     total = written.agg(F.sum("files")).first()[0]
     return int(total or 0)
 
@@ -141,17 +148,17 @@ def land(spark: SparkSession, layout: Layout, candidates: DataFrame, rejected: D
     batch = next_batch(spark, layout) if batch is None else batch
     index = landed_index(spark, layout)
     earlier = index.where(F.col("batch") != batch) if index is not None else None
-    # Materialised once, so the files and the index rows come from the same rows and no longer
-    # depend on the index that is about to change.
-    fresh = not_yet_present(candidates, earlier, LANDED_KEY).select(*INDEX_COLUMNS, "document").checkpoint(eager=True)
+    fresh = not_yet_present(candidates, earlier, LANDED_KEY)
     files = fresh.select(
         F.concat(F.col("feed"), F.lit(f"/batch={batch}")).alias("folder"),
         document_file_name("doc_id", "page").alias("file_name"),
         D.document_json(F.col("document")).alias("text"),
+        *INDEX_COLUMNS,
     )
-    write_text_files(files, layout.landing)
-    added = fresh.select(*INDEX_COLUMNS)
-    added.write.mode("overwrite").parquet(f"{layout.index}/batch={batch}")
+    # One job: the tasks that write a document's file emit its index row, and the index
+    # partition is committed only when every task has finished, so an index batch always
+    # describes files that exist. The documents are computed once, with nothing materialised.
+    written_text_files(files, layout.landing, INDEX_COLUMNS).write.mode("overwrite").parquet(f"{layout.index}/batch={batch}")
     if rejected is not None:
         rejected.write.mode("overwrite").parquet(f"{layout.rejected}/batch={batch}")
     return spark.read.parquet(f"{layout.index}/batch={batch}")
