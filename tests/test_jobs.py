@@ -120,3 +120,14 @@ def test_null_in_required_column_fails_the_load(spark, tmp_path):
     layout = Layout(str(tmp_path))
     with pytest.raises(Exception):
         append_batch(spark, layout, TABLES["categories"], docs, 0)
+
+
+def test_batch_loaders_consume_each_staging_batch_once(spark, small):
+    layout = _layout()
+    land(spark, layout, landed_documents(spark, small, ("era", "family")))
+    stage(spark, layout, ("era", "family"))
+    tables = ["eras", "era_families", "era_categories", "family_members"]
+    assert sorted(load_batches(spark, layout, tables)) == sorted((t, 1) for t in tables)
+    assert load_batches(spark, layout, tables) == []
+    for t in tables:
+        assert read_table(spark, layout, t).count() == getattr(warehouse, f"load_{t}")(spark, small).count()
