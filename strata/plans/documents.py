@@ -57,18 +57,22 @@ def valid_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEE
     return _union(frames)
 
 
-def landed_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER) -> DataFrame:
+LANDED_CARRY = ["fetch_id", "url", "fetched_at", "name", "document"]
+
+
+def landed_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER,
+                     carry: list[str] | None = None) -> DataFrame:
     """The document each key lands with: per (feed, id, page) the valid fetch with the smallest fetch_id.
 
-    Columns: feed, doc_id, page, fetch_id, url, fetched_at, name, document (pruned, history
-    rotated).
+    Columns: feed, doc_id, page and ``carry`` (by default fetch_id, url, fetched_at, name and the
+    pruned, history-rotated document). Carrying fewer columns shrinks the shuffle.
     """
     docs = valid_documents(spark, root, feeds)
-    return first_per_key(docs, LANDED_KEY, "fetch_id", ["fetch_id", "url", "fetched_at", "name", "document"])
+    return first_per_key(docs, LANDED_KEY, "fetch_id", carry or LANDED_CARRY)
 
 
-def landed_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return landed_documents(spark, root, (feed,))
+def landed_feed(spark: SparkSession, root: str, feed: str, carry: list[str] | None = None) -> DataFrame:
+    return landed_documents(spark, root, (feed,), carry)
 
 
 # -- queries over the fetch tables ------------------------------------------------------------

@@ -37,7 +37,7 @@ def computed_warehouse(spark: SparkSession, sf_dir: str, names: list[str]) -> Wa
     The landed documents of the feeds the tables need are defined once; each table reads them.
     """
     feeds = tuple(sorted({TABLES[n].feed for n in names}))
-    landed = landed_documents(spark, sf_dir, feeds)
+    landed = landed_documents(spark, sf_dir, feeds, carry=["fetch_id", "document"])
     return Warehouse({n: table_rows(landed.where(F.col("feed") == TABLES[n].feed), TABLES[n], link_ids=False) for n in names})
 
 

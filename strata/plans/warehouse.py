@@ -26,7 +26,7 @@ def table_rows(docs: DataFrame, spec: TableSpec, start: int = 0, link_ids: bool
 def load_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     """One warehouse table computed from the fetch tables under ``sf_dir``."""
     spec = TABLES[table]
-    return table_rows(landed_feed(spark, sf_dir, spec.feed), spec)
+    return table_rows(landed_feed(spark, sf_dir, spec.feed, carry=["fetch_id", "document"]), spec)
 
 
 def load_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
