@@ -131,3 +131,20 @@ def test_batch_loaders_consume_each_staging_batch_once(spark, small):
     assert load_batches(spark, layout, tables) == []
     for t in tables:
         assert read_table(spark, layout, t).count() == getattr(warehouse, f"load_{t}")(spark, small).count()
+
+
+def test_changed_content_for_a_landed_key_is_ignored(spark, tmp_path):
+    # Made-up family documents: the same key fetched again later with other content.
+    layout = Layout(str(tmp_path / "wh"))
+    first = spark.createDataFrame(
+        [("family", 7, 0, "fam", 1, None, '{"id": 7, "name": "fam", "varieties": []}')],
+        "feed string, doc_id long, page long, name string, fetch_id long, fetched_at timestamp, body string",
+    ).withColumn("document", F.parse_json("body")).drop("body")
+    later = first.withColumn("fetch_id", F.lit(2).cast("long")).withColumn(
+        "document", F.parse_json(F.lit('{"id": 7, "name": "fam", "varieties": [{"entity": {"name": "x"}}]}')))
+    land(spark, layout, first)
+    land(spark, layout, later)
+    landed = landed_index(spark, layout).collect()
+    assert [(r["doc_id"], r["fetch_id"]) for r in landed] == [(7, 1)]
+    files = _files(layout.landing)
+    assert list(files) == ["family/batch=1/7_0.json"] and '"varieties":[]' in files["family/batch=1/7_0.json"]

@@ -137,3 +137,47 @@ def test_stat_profile_against_exact_values(spark):
     middle = len(present) // 2
     assert any(abs(i - middle) <= 1 for i, v in enumerate(present) if v == s["median"])
     assert (got["t"]["values"], got["t"]["nulls"], got["t"]["median"]) == (0, 1, None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["x", "y", None]), max_size=4), min_size=1, max_size=6))
+def test_flatten_rows_equal_sum_of_array_sizes(spark, member_lists):
+    from strata.operators.flatten import normalize
+    from strata.plans.specs import TABLES
+
+    # Made-up category documents; a member without an entity gives a NULL entity row.
+    docs = [
+        json.dumps({"id": i, "name": f"c{i}", "members": [({"entity": {"name": m}} if m else {}) for m in members]})
+        for i, members in enumerate(member_lists)
+    ]
+    df = spark.createDataFrame([(d, 0) for d in docs], "body string, page long").select(
+        D.parse_body(F.col("body")).alias("document"), "page")
+    rows = normalize(df, TABLES["category_members"]).collect()
+    assert len(rows) == sum(len(m) for m in member_lists)
+    assert sorted((r["category"], r["entity"] or "") for r in rows) == sorted(
+        (f"c{i}", m or "") for i, members in enumerate(member_lists) for m in members)
+
+
+def test_count_drift_against_landed(spark):
+    from strata.plans.quality import count_drift_report
+
+    def listing(n, advertised):
+        # Made-up era listing naming n eras.
+        results = [{"name": f"e{i}", "url": f"https://api.example.test/v2/era/{i}/"} for i in range(1, n + 1)]
+        return json.dumps({"count": advertised, "results": results})
+
+    landed = spark.createDataFrame([("era", i, 0) for i in range(1, 9)], "feed string, doc_id long, page long")
+    for listed, expected in [(9, 1), (8, 0), (7, 0)]:
+        listings = spark.createDataFrame([("era", 1, None, listing(listed, listed))],
+                                         "feed string, fetch_id long, fetched_at timestamp, body string")
+        row = count_drift_report(listings, landed).collect()[0]
+        assert (row["listed"], row["landed"], row["new_docs"], row["has_new"]) == (listed, 8, expected, expected > 0)
+
+
+def test_category_listed_twice_counts_twice(spark):
+    from strata.plans.marts import category_counts
+
+    categories = spark.createDataFrame([(1, "red"), (1, "red"), (2, "void")], "id long, name string")
+    members = spark.createDataFrame([("red", f"e{i}") for i in range(4)] + [("red", None)], "category string, entity string")
+    got = {r["category"]: r["member_count"] for r in category_counts(categories, members).collect()}
+    assert got == {"red": 8, "void": 0}
