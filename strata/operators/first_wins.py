@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, keys: list[str], order: str, carry: list[str]) -> DataFrame:
     """One row per ``keys``: the ``carry`` columns of the row with the smallest ``order``.
 
-    Planned as a hash aggregate with a map-side partial step, so a key fetched many times (or a
-    hot key holding a large share of the rows) is collapsed to one row per task before the
-    shuffle; rows that are exact copies are harmless since any of them wins alike.
+    Planned as one aggregate with a map-side partial step (sort-based, since the winning row
+    travels in the aggregation buffer), so a key fetched many times (or a hot key holding a
+    large share of the rows) is collapsed to one row per task before the shuffle; rows that are
+    exact copies are harmless since any of them wins alike.
     """
     winner = F.min_by(F.struct(*[F.col(c) for c in carry]), F.col(order)).alias("_w")
     return (
