@@ -81,3 +81,25 @@ def prepared_documents(classified: DataFrame, keep: tuple[str, ...], optional: t
         .withColumn("name", D.path_try_as(F.col(doc), "$.name", "string"))
         .drop(doc, "body", "reason")
     )
+
+
+def judged_documents(classified: DataFrame, keep: tuple[str, ...], optional: tuple[str, ...] = ("page",),
+                     transforms: tuple = (), doc: str = "doc") -> DataFrame:
+    """Every fetch with its verdict: valid ones carry key columns and their document, rejected
+    ones their ``reason`` (and NULL key columns and document).
+
+    The same columns as ``prepared_documents`` plus ``reason``, from one pass over the parsed
+    bodies, so that landing and quarantine need not parse the fetches twice.
+    """
+    keys = tuple(keep) + tuple(k for k in optional if k not in keep)
+    valid = F.col("reason").isNull()
+    out = classified.withColumn("document", F.when(valid, D.keep_keys(F.col(doc), keep, optional)))
+    for step in transforms:
+        out = out.withColumn("document", step(F.col("document"), keys))
+    return (
+        out
+        .withColumn("doc_id", F.when(valid, D.path_try_as(F.col(doc), "$.id", "bigint")))
+        .withColumn("page", F.when(valid, F.coalesce(D.path_try_as(F.col(doc), "$.page", "bigint"), F.lit(0).cast("bigint"))))
+        .withColumn("name", F.when(valid, D.path_try_as(F.col(doc), "$.name", "string")))
+        .drop(doc, "body")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import documents as D
 from strata.operators.first_wins import first_per_key
-from strata.operators.validation import NULL_VALUE, classify, prepared_documents
+from strata.operators.validation import NULL_VALUE, classify, judged_documents, prepared_documents
 from strata.plans.specs import FEED_ORDER, FEEDS, FeedSpec
 from strata.sources.tables import read_fetches
 
@@ -71,6 +71,34 @@ def landed_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FE
     return first_per_key(docs, LANDED_KEY, "fetch_id", carry or LANDED_CARRY)
 
 
+def landing_verdicts(fetches_by_feed: dict[str, DataFrame]) -> DataFrame:
+    """Per landing key its winning valid fetch, and per rejected fetch_id its reason, in one pass.
+
+    Each fetch is parsed once and judged; one aggregate then keeps, for valid fetches, the one
+    with the smallest fetch_id per (feed, id, page) and, for rejected ones, one row per fetch_id
+    (copies of a fetch record collapse). Columns: feed, doc_id, page, fetch_id, url, fetched_at,
+    name, document, reason (NULL for the winners).
+    """
+    judged = _union([
+        judged_documents(classified_fetches(df, FEEDS[f]), FEEDS[f].keep, FEEDS[f].optional, FEEDS[f].transforms)
+        for f, df in fetches_by_feed.items()
+    ])
+    valid = F.col("reason").isNull()
+    key = [
+        F.col("feed"), valid.alias("_valid"),
+        F.when(valid, F.col("doc_id")).otherwise(F.col("fetch_id")).alias("_key"),
+        F.when(valid, F.col("page")).otherwise(F.lit(-1).cast("bigint")).alias("_page"),
+    ]
+    carry = ["fetch_id", "doc_id", "page", "url", "fetched_at", "name", "document", "reason"]
+    winner = F.min_by(F.struct(*[F.col(c) for c in carry]), F.col("fetch_id")).alias("_w")
+    return judged.groupBy(*key).agg(winner).select("feed", *[F.col("_w")[c].alias(c) for c in carry])
+
+
+def landing_inputs(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER) -> DataFrame:
+    """``landing_verdicts`` over the fetch tables under ``root``."""
+    return landing_verdicts({f: read_fetches(spark, root, FEEDS[f].table) for f in feeds})
+
+
 def landed_feed(spark: SparkSession, root: str, feed: str, carry: list[str] | None = None) -> DataFrame:
     return landed_documents(spark, root, (feed,), carry)
 

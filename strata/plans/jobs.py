@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from strata.functions import documents as D
 from strata.plans import marts as M
-from strata.plans.documents import landed_documents, rejected_fetches
+from strata.plans.documents import landing_inputs
 from strata.plans.quality import era_check_replay
 from strata.plans.specs import FEED_ORDER, TABLES
 from strata.session import new_work_folder
-from strata.sources.landing import INDEX_COLUMNS, Layout, land, landed_index, read_if_exists
+from strata.sources.landing import INDEX_COLUMNS, VERDICT_COLUMNS, Layout, land_verdicts, landed_index, read_if_exists
 from strata.sources.staging import STAGING_COLUMNS, read_staging, stage
 from strata.streaming.loaders import load_batches, read_table
 
@@ -31,7 +31,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def land_feeds(spark: SparkSession, fetch_root: str, layout: Layout, feeds: tuple[str, ...] = FEED_ORDER) -> DataFrame:
     """Land the documents of ``feeds`` not landed yet and quarantine rejected fetches."""
-    return land(spark, layout, landed_documents(spark, fetch_root, feeds), rejected_fetches(spark, fetch_root, feeds))
+    return land_verdicts(spark, layout, landing_inputs(spark, fetch_root, feeds).select(*VERDICT_COLUMNS))
 
 
 def warehouse_of(spark: SparkSession, layout: Layout) -> M.Warehouse:

@@ -3,13 +3,13 @@
 Layout under a work root (a shared folder):
 
     landing/<feed>/batch=<n>/<doc_id>_<page>.json   one landed document per file
-    landing_index/batch=<n>/                         Parquet: feed, doc_id, page, name, fetch_id, fetched_at
-    rejected/batch=<n>/                              Parquet: fetch records that could not land, with reason
+    landing_ledger/batch=<n>/kind=landed/            Parquet: feed, doc_id, page, name, fetch_id, fetched_at
+    landing_ledger/batch=<n>/kind=rejected/          Parquet: fetch_id, feed, url, reason (quarantine)
 
 A key lands the first time it is seen; later content for it is ignored. Each run lands into
 its own batch folder, so later steps find new documents by listing a few folders instead of
-tracking every file, and the index is written after the files of a batch: a batch present in
-the index is complete. Re-running a batch rewrites the same files with the same content (the
+tracking every file. The files and the ledger rows of a batch are written by one job whose
+ledger output is committed last: a batch present in the ledger is complete. Re-running a batch rewrites the same files with the same content (the
 winning fetch of a key never changes, since new fetches only add larger fetch ids), which
 makes a retried or repeated run harmless.
 """
@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import documents as D
-from strata.operators.first_wins import not_yet_present
 
 LANDED_KEY = ["feed", "doc_id", "page"]
 INDEX_COLUMNS = ["feed", "doc_id", "page", "name", "fetch_id", "fetched_at"]
+REJECTED_COLUMNS = ["fetch_id", "feed", "url", "reason"]
+LEDGER_COLUMNS = ["feed", "doc_id", "page", "name", "fetch_id", "fetched_at", "url", "reason"]
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,8 @@ class Layout:
         return self._join("landing", feed, f"batch={batch}")
 
     @property
-    def index(self) -> str:
-        return self._join("landing_index")
-
-    @property
-    def rejected(self) -> str:
-        return self._join("rejected")
+    def ledger(self) -> str:
+        return self._join("landing_ledger")
 
     def staging(self, feed: str) -> str:
         return self._join("staging", feed)
@@ -94,6 +91,8 @@ def _file_writer(root: str, passthrough: list[str]):
         made: set[str] = set()
         for pdf in batches:
             for folder, file_name, text in zip(pdf["folder"], pdf["file_name"], pdf["text"]):
+                if not isinstance(text, str):
+                    continue  # a row that records something without a file (a rejected fetch)
                 target = f"{base}/{folder}"
                 if target not in made:
                     filesystem.create_dir(target, recursive=True)
@@ -125,40 +124,84 @@ def write_text_files(rows: DataFrame, root: str) -> int:
     return int(total or 0)
 
 
+def _ledger(spark: SparkSession, layout: Layout, kind: str) -> DataFrame | None:
+    ledger = read_if_exists(spark, layout.ledger)
+    return None if ledger is None else ledger.where(F.col("kind") == kind)
+
+
 def landed_index(spark: SparkSession, layout: Layout) -> DataFrame | None:
-    return read_if_exists(spark, layout.index)
+    """What has landed, one row per key: feed, doc_id, page, name, fetch_id, fetched_at, batch."""
+    landed = _ledger(spark, layout, "landed")
+    return None if landed is None else landed.select(*INDEX_COLUMNS, "batch")
+
+
+def quarantine(spark: SparkSession, layout: Layout) -> DataFrame | None:
+    """Fetch records that could not land, with their reason and the batch that saw them."""
+    rejected = _ledger(spark, layout, "rejected")
+    return None if rejected is None else rejected.select(*REJECTED_COLUMNS, "batch")
 
 
 def next_batch(spark: SparkSession, layout: Layout) -> int:
-    """The next landing batch number: one more than the largest in the index."""
-    index = landed_index(spark, layout)
-    if index is None:
+    """The next landing batch number: one more than the largest in the ledger."""
+    ledger = read_if_exists(spark, layout.ledger)
+    if ledger is None:
         return 1
-    top = index.agg(F.max("batch")).first()[0]
+    top = ledger.agg(F.max("batch")).first()[0]
     return int(top or 0) + 1
 
 
+VERDICT_COLUMNS = ["feed", "doc_id", "page", "fetch_id", "url", "fetched_at", "name", "document", "reason"]
+
+
 def land(spark: SparkSession, layout: Layout, candidates: DataFrame, rejected: DataFrame | None = None,
          batch: int | None = None) -> DataFrame:
-    """Land the candidate documents whose key has not landed yet; return the index rows added.
+    """Land the candidate documents whose key has not landed yet; quarantine rejected fetches.
 
     ``candidates`` has one row per key: feed, doc_id, page, name, fetch_id, fetched_at and the
-    Variant ``document``. Rejected fetch records, when given, are quarantined under the batch.
+    Variant ``document``; ``rejected`` has fetch_id, feed, url and reason. Returns the batch's
+    landed rows.
+    """
+    rows = candidates.select(
+        "feed", "doc_id", "page", "fetch_id", F.lit(None).cast("string").alias("url"), "fetched_at", "name",
+        "document", F.lit(None).cast("string").alias("reason"))
+    if rejected is not None:
+        rows = rows.unionByName(rejected.select(
+            "feed", F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("bigint").alias("page"),
+            "fetch_id", "url", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("name"),
+            F.lit(None).cast("variant").alias("document"), "reason"))
+    return land_verdicts(spark, layout, rows, batch)
+
+
+def land_verdicts(spark: SparkSession, layout: Layout, verdicts: DataFrame, batch: int | None = None) -> DataFrame:
+    """Land winning fetches and quarantine rejected ones, given as one DataFrame of verdicts.
+
+    ``verdicts`` has the columns of ``VERDICT_COLUMNS``: a row with a NULL ``reason`` is the
+    winning fetch of its key, any other row a rejected fetch. Keys landed by an earlier batch,
+    and rejected fetches quarantined by one, are left out. The verdicts flow through a single
+    projection into one job (no split into branches, which would compute them twice).
     """
     batch = next_batch(spark, layout) if batch is None else batch
-    index = landed_index(spark, layout)
-    earlier = index.where(F.col("batch") != batch) if index is not None else None
-    fresh = not_yet_present(candidates, earlier, LANDED_KEY)
-    files = fresh.select(
-        F.concat(F.col("feed"), F.lit(f"/batch={batch}")).alias("folder"),
-        document_file_name("doc_id", "page").alias("file_name"),
-        D.document_json(F.col("document")).alias("text"),
-        *INDEX_COLUMNS,
+    rows = verdicts
+    earlier_landed = landed_index(spark, layout)
+    if earlier_landed is not None:
+        # Rejected rows carry NULL keys and so never match.
+        keys = earlier_landed.where(F.col("batch") != batch).select(*LANDED_KEY).distinct()
+        rows = rows.join(keys, LANDED_KEY, "left_anti")
+    earlier_rejected = quarantine(spark, layout)
+    if earlier_rejected is not None:
+        seen = earlier_rejected.where(F.col("batch") != batch).select(F.col("fetch_id").alias("_seen")).distinct()
+        rows = rows.join(seen, (F.col("fetch_id") == F.col("_seen")) & F.col("reason").isNotNull(), "left_anti")
+    landed = F.col("reason").isNull()
+    ledger_rows = rows.select(
+        F.when(landed, F.lit("landed")).otherwise(F.lit("rejected")).alias("kind"),
+        *LEDGER_COLUMNS,
+        F.when(landed, F.concat(F.col("feed"), F.lit(f"/batch={batch}"))).alias("folder"),
+        F.when(landed, document_file_name("doc_id", "page")).alias("file_name"),
+        F.when(landed, D.document_json(F.col("document"))).alias("text"),
     )
-    # One job: the tasks that write a document's file emit its index row, and the index
-    # partition is committed only when every task has finished, so an index batch always
-    # describes files that exist. The documents are computed once, with nothing materialised.
-    written_text_files(files, layout.landing, INDEX_COLUMNS).write.mode("overwrite").parquet(f"{layout.index}/batch={batch}")
-    if rejected is not None:
-        rejected.write.mode("overwrite").parquet(f"{layout.rejected}/batch={batch}")
-    return spark.read.parquet(f"{layout.index}/batch={batch}")
+    # One job: the tasks that write a document's file emit its ledger row, rejected fetches
+    # pass through the same tasks, and the ledger partition is committed only when every task
+    # has finished, so a ledger batch always describes files that exist.
+    written = written_text_files(ledger_rows, layout.landing, ["kind", *LEDGER_COLUMNS])
+    written.write.mode("overwrite").partitionBy("kind").parquet(f"{layout.ledger}/batch={batch}")
+    return landed_index(spark, layout).where(F.col("batch") == batch).select(*INDEX_COLUMNS)
