@@ -148,3 +148,16 @@ def test_changed_content_for_a_landed_key_is_ignored(spark, tmp_path):
     assert [(r["doc_id"], r["fetch_id"]) for r in landed] == [(7, 1)]
     files = _files(layout.landing)
     assert list(files) == ["family/batch=1/7_0.json"] and '"varieties":[]' in files["family/batch=1/7_0.json"]
+
+
+def test_era_refresh_logs_once_and_lands_new_eras(spark, small):
+    layout = _layout()
+    checks = jobs.run_era_refresh(spark, small, layout)
+    logged = spark.read.parquet(layout.check_log).count()
+    assert logged == checks.select(F.to_date("check_time")).distinct().count()
+    eras = landed_index(spark, layout).where(F.col("feed") == "era")
+    expected = landed_documents(spark, small, ("era",)).count()
+    assert eras.count() == expected
+    jobs.run_era_refresh(spark, small, layout)
+    assert spark.read.parquet(layout.check_log).count() == logged
+    assert landed_index(spark, layout).where(F.col("feed") == "era").count() == expected
