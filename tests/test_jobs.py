@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from helpers import assert_same_rows, rows_of
 from strata.plans import jobs, quality, warehouse
 from strata.plans.documents import landed_documents, rejected_fetches
 from strata.plans.specs import FEED_ORDER, TABLES

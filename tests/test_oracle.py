@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of, sql_rows
+from helpers import assert_same_rows, duck, rows_of, sql_rows
 from strata.plans import documents, marts, quality, sql, warehouse
 from strata.plans.specs import TABLES
 
