@@ -161,3 +161,22 @@ def test_era_refresh_logs_once_and_lands_new_eras(spark, small):
     jobs.run_era_refresh(spark, small, layout)
     assert spark.read.parquet(layout.check_log).count() == logged
     assert landed_index(spark, layout).where(F.col("feed") == "era").count() == expected
+
+
+def test_replayed_landing_batch_changes_nothing(spark, small):
+    from strata.plans.documents import landing_inputs
+    from strata.sources.landing import VERDICT_COLUMNS, land_verdicts, quarantine
+
+    layout = _layout()
+    verdicts = landing_inputs(spark, small, ("era", "entity")).select(*VERDICT_COLUMNS)
+    land_verdicts(spark, layout, verdicts, batch=1)
+    first = sorted(rows_of(landed_index(spark, layout)))
+    rejected = sorted(rows_of(quarantine(spark, layout)))
+    files = _files(layout.landing)
+    land_verdicts(spark, layout, verdicts, batch=1)
+    assert sorted(rows_of(landed_index(spark, layout))) == first
+    assert sorted(rows_of(quarantine(spark, layout))) == rejected
+    assert _files(layout.landing) == files
+    land_verdicts(spark, layout, verdicts, batch=2)
+    assert landed_index(spark, layout).where("batch = 2").count() == 0
+    assert quarantine(spark, layout).where("batch = 2").count() == 0
