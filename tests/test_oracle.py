@@ -65,3 +65,17 @@ def test_keep_keys_documents_as_json_values(spark, folder):
             doc["page"] = json.loads(page_value)
         expected[fetch_id] = (feed, doc)
     assert got == expected
+
+
+def test_skill_reach_within_bounds(spark, folder):
+    got = {r["skill"]: r["learners"] for r in quality.skill_reach_approx(spark, folder).collect()}
+    exact = dict(duck(folder).execute(
+        sql.table_statement("skill_members").rstrip().replace(
+            "SELECT * FROM t_skill_members", "SELECT skill, count(DISTINCT entity) FROM t_skill_members GROUP BY skill")
+    ).fetchall())
+    assert set(got) == set(exact)
+    for skill, n in exact.items():
+        if n < 100:
+            assert got[skill] == n, skill
+        else:
+            assert abs(got[skill] - n) <= 0.05 * n, skill
