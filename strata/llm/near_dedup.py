@@ -3,9 +3,10 @@
 A shingle weighs more the more often a text has it and the fewer texts have it. Improved consistent
 weighted sampling draws shingles so that two texts agree on a draw with just the probability that
 is their weighted Jaccard similarity. Draws are joined into bands; texts that agree on a whole band
-meet in a bucket. There each is compared with one member, the bucket's hub, instead of with all
-others, and real similarity decides on a link. Linked texts form a class. As long as that joins
-classes, buckets that still hold several of them get new hubs.
+meet in a bucket. There each is first compared with one member, the bucket's hub, and real similarity
+decides on a link. Linked texts form a class. Texts of one bucket that are then still in different
+classes are compared with more hubs: in a bucket of up to ``HUBS`` texts that is with all others. All
+buckets rank texts alike, so a large family of copies has few hubs and no need of all its pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
@@ -23,7 +24,9 @@ from strata.llm.shared import new_work_folder, read_table, through_file, whole_t
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, DRAWS = 14, 4  # two texts 0.8 alike share a bucket with probability 0.9994
-IDF_SHARE = 0.1  # how much rarity adds to a weight: edits are rare, and must not outweigh what copies share
+IDF_SHARE = 0.05  # how much rarity adds to a weight: edits are rare, and must not outweigh what copies share
+SLACK = 0.01  # weights may put a pair whose plain similarity is just enough this far below
+HUBS = 9
 FREQUENCY_BITS = 18
 CHUNK = 1024
 BLOCK_SHINGLES = 1 << 17
@@ -243,19 +246,15 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     involved = members.select("doc_id").distinct()
     met = through_file(texts.join(involved, "doc_id").dropDuplicates(["doc_id"]), f"{folder}/met")
     classes = through_file(involved.withColumn("class_id", F.col("doc_id")), f"{folder}/classes")
-    turn = 0
-    while True:
+    for hubs in (1, HUBS):
         placed = members.join(classes, "doc_id")
-        hubs = placed.groupBy("band", "key").agg(
-            F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(turn)).alias("order"), F.col("doc_id").alias("b"), F.col("class_id").alias("b_class"))).alias("hub"),
-            F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high").select("band", "key", "hub.b", "hub.b_class")
-        pairs = placed.join(hubs, ["band", "key"]).filter("class_id <> b_class").select(
+        rank = Window.partitionBy("band", "key").orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = placed.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= hubs).select(
+            "band", "key", F.col("doc_id").alias("b"), F.col("class_id").alias("b_class"))
+        pairs = placed.join(chosen, ["band", "key"]).filter("class_id <> b_class").select(
             F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        links = through_file(verified(pairs, met, weights, similarity), f"{folder}/links-{turn}")
-        if links.isEmpty():
-            break
-        classes = merge_classes(classes, links, f"{folder}/merge-{turn}")
-        turn += 1
+        links = through_file(verified(pairs, met, weights, similarity - SLACK), f"{folder}/links-{hubs}")
+        classes = merge_classes(classes, links, f"{folder}/merge-{hubs}")
     placed = copies.join(classes.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left").select(
         "doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
     sizes = placed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
