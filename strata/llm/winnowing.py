@@ -9,6 +9,8 @@ texts have fingerprints as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,13 @@ def _runs(text: Column, gram: int) -> Column:
 
 def _window_minima(numbers: Column, window: int) -> Column:
     """The distinct minima of each ``window`` neighbours, by doubling the reach of a running minimum."""
+    def least_within(step: int) -> Callable[[Column], Column]:
+        return lambda numbers: F.transform(numbers, lambda n, i: F.least(n, F.get(numbers, i + step)))
+
     reach = 1
     while reach < window:
         step = min(reach, window - reach)
-        numbers = bind(numbers, lambda a, step=step: F.transform(a, lambda n, i: F.least(n, F.get(a, i + step))))
+        numbers = bind(numbers, least_within(step))
         reach += step
     return F.array_distinct(numbers)
 
