@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column) -> Column:
-    """Parse JSON text into a Variant; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(body)
+    """Parse JSON text into a Variant; NULL when the text is NULL or not exactly one JSON value.
+
+    The parser stops at the end of the first value. Parsed as the first of two array elements, a
+    value with anything behind it either fails or makes the array longer.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    alone = F.transform(F.array(pair), lambda p: F.when(
+        F.variant_get(p, "$[1]", "variant").isNotNull() & F.variant_get(p, "$[2]", "variant").isNull(),
+        F.variant_get(p, "$[0]", "variant")))
+    return F.element_at(alone, 1)
 
 
 def is_json_object_text(body: Column) -> Column:

@@ -114,8 +114,9 @@ def append_check_log(spark: SparkSession, layout: Layout, checks: DataFrame) ->
 def run_era_refresh(spark: SparkSession, fetch_root: str, layout: Layout) -> DataFrame:
     """Replay the era checks into the check log and land era documents when any check finds new ones."""
     checks = era_check_replay(spark, fetch_root)
-    entries = append_check_log(spark, layout, checks)
-    if not entries.where(F.col("new_eras") > 0).isEmpty():
+    append_check_log(spark, layout, checks)
+    # Any check counts, also one whose date is already logged: landing skips what has landed.
+    if not checks.where(F.col("new_eras") > 0).isEmpty():
         land_feeds(spark, fetch_root, layout, ("era",))
     return checks
 

@@ -21,7 +21,7 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Outcome messages of the daily era check, as the check log records them.
 NO_NEW_ERAS_MESSAGE = "No new generations!"
-NEW_ERAS_MESSAGE = "New generations available, {n} will be downloaded"
+NEW_ERAS_MESSAGE = "New generations available, %d will be downloaded"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -90,16 +90,16 @@ def count_drift_report(listings: DataFrame, landed: DataFrame) -> DataFrame:
 def count_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feed, listed against landed document counts: is a fetch run due?
 
-    Every feed that has fetch records gets a row, even with nothing listed or landed.
+    Every feed with listings or fetch records gets a row, even with nothing listed or landed.
     """
     listings = read_fetches(spark, sf_dir, LISTINGS_TABLE, ("feed", "fetch_id", "fetched_at", "body"))
     report = count_drift_report(listings, landed_documents(spark, sf_dir))
-    fetched = _union([read_fetches(spark, sf_dir, FEEDS[f].table, ("fetch_id",)).limit(1).select(F.lit(f).alias("feed"))
-                      for f in FEED_ORDER])
-    missing = fetched.join(report.select("feed"), "feed", "left_anti").select(
-        "feed", F.lit(0).cast("bigint").alias("listed"), F.lit(0).cast("bigint").alias("landed"),
-        F.lit(0).cast("bigint").alias("new_docs"), F.lit(False).alias("has_new"))
-    return report.unionByName(missing)
+    fetched = [read_fetches(spark, sf_dir, FEEDS[f].table, ("fetch_id",)).limit(1).select(F.lit(f).alias("feed"))
+               for f in FEED_ORDER]
+    seen = _union([listings.select("feed"), *fetched]).where(F.col("feed").isNotNull()).distinct()
+    return seen.join(report, "feed", "left").select(
+        "feed", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("listed", "landed", "new_docs")],
+        F.coalesce("has_new", F.lit(False)).alias("has_new"))
 
 
 def coverage(listings: DataFrame, fetched: DataFrame, landed: DataFrame) -> DataFrame:
@@ -206,25 +206,14 @@ def refetch_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per_doc.where(F.col("versions") >= 2)
 
 
-def skill_reach(members: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct entities per skill, exact for small skills.
+def skill_reach(members: DataFrame) -> DataFrame:
+    """Approximate distinct entities per skill.
 
-    HyperLogLog++ (``approx_count_distinct``, 1% relative standard deviation) sizes every
-    skill with a fixed-size sketch, so a skill learned by millions costs no more state than a
-    small one. Skills whose estimate is below ``exact_below`` are then counted exactly over
-    their own rows only, which keeps small counts exact.
+    One theta sketch of bounded size per skill. It keeps up to 2^14 names, so smaller counts are
+    exact; beyond that its standard error is below 1%.
     """
-    named = members.where(F.col("entity").isNotNull())
-    estimate = members.groupBy("skill").agg(F.approx_count_distinct("entity", rsd).alias("_est"))
-    small = estimate.where(F.col("_est") < exact_below).select("skill")
-    exact = (
-        named.join(small, "skill", "left_semi")
-        .select("skill", "entity").distinct()
-        .groupBy("skill").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimate.join(exact, "skill", "left").select(
-        "skill", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("learners")
-    )
+    sketches = members.groupBy("skill").agg(F.theta_sketch_agg("entity", 14).alias("_sketch"))
+    return sketches.select("skill", F.theta_sketch_estimate("_sketch").cast("double").alias("learners"))
 
 
 def skill_reach_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -265,7 +254,7 @@ def era_checks(listings: DataFrame, era_fetches: DataFrame) -> DataFrame:
 def check_message(new_eras: F.Column) -> F.Column:
     """The log line of one check."""
     return F.when(new_eras == 0, F.lit(NO_NEW_ERAS_MESSAGE)).otherwise(
-        F.format_string(NEW_ERAS_MESSAGE.replace("{n}", "%d"), new_eras)
+        F.format_string(NEW_ERAS_MESSAGE, new_eras)
     )
 
 

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A body that repeats a key is still a JSON object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Landed documents are one small file each. Spark charges every file an assumed opening
     # cost when packing files into read tasks; at the 4 MB default each task gets ~32 files
     # and writes one output file, so a batch of thousands of documents turns into hundreds of
@@ -21,15 +23,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   app_name: str = "strata", extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``checkpoint_dir`` must be a shared folder on a cluster."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    # Listing many new files (a stream batch of landed documents) runs as a Spark job with one
-    # task per path up to this bound; the default of 10000 tiny tasks costs more than the listing.
-    conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, shuffle_partitions * 2))
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        # Listing many new files (a stream batch of landed documents) runs as a Spark job with one
+        # task per path up to this bound; on few cores the default of 10000 tiny tasks costs more
+        # than the listing.
+        conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, shuffle_partitions * 2))
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})

@@ -16,9 +16,11 @@ makes a retried or repeated run harmless.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ LANDED_KEY = ["feed", "doc_id", "page"]
 INDEX_COLUMNS = ["feed", "doc_id", "page", "name", "fetch_id", "fetched_at"]
 REJECTED_COLUMNS = ["fetch_id", "feed", "url", "reason"]
 LEDGER_COLUMNS = ["feed", "doc_id", "page", "name", "fetch_id", "fetched_at", "url", "reason"]
+LEDGER_SCHEMA = ("feed string, doc_id bigint, page bigint, name string, fetch_id bigint, fetched_at timestamp, "
+                 "url string, reason string, batch int, kind string")
+OBJECT_STORES = {"s3", "gcs", "abfs"}
 
 
 @dataclass(frozen=True)
@@ -68,10 +73,14 @@ class Layout:
         return self._join("checkpoints", name)
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """Read a dataset, or None when its folder does not exist yet (first run)."""
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
+    """Read a dataset, or None when its folder does not exist yet (first run).
+
+    A ``schema`` is needed where a run may have written no rows and so no files.
+    """
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
+        return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
@@ -84,22 +93,28 @@ def document_file_name(doc_id, page) -> F.Column:
 
 
 def _file_writer(root: str, passthrough: list[str]):
-    def write(batches):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(root)
         made: set[str] = set()
-        for pdf in batches:
-            for folder, file_name, text in zip(pdf["folder"], pdf["file_name"], pdf["text"]):
-                if not isinstance(text, str):
+        for batch in batches:
+            for folder, file_name, text in zip(*(batch[c].to_pylist() for c in ("folder", "file_name", "text"))):
+                if text is None:
                     continue  # a row that records something without a file (a rejected fetch)
                 target = f"{base}/{folder}"
                 if target not in made:
                     filesystem.create_dir(target, recursive=True)
                     made.add(target)
-                with filesystem.open_output_stream(f"{target}/{file_name}") as out:
+                # Readers skip names with a leading underscore, so they never see half a file. An
+                # object store shows a file only once it is complete.
+                whole = filesystem.type_name in OBJECT_STORES
+                written = f"{target}/{file_name}" if whole else f"{target}/_{file_name}.{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(written) as out:
                     out.write(text.encode("utf-8"))
-            yield pdf[passthrough] if passthrough else pd.DataFrame({"files": [len(pdf)]})
+                if not whole:
+                    filesystem.move(written, f"{target}/{file_name}")
+            yield batch.select(passthrough) if passthrough else pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
     return write
 
@@ -114,18 +129,18 @@ def written_text_files(rows: DataFrame, root: str, passthrough: list[str]) -> Da
     retried task rewrites the same files.
     """
     schema = rows.select(*passthrough).schema
-    return rows.select("folder", "file_name", "text", *passthrough).mapInPandas(_file_writer(root, passthrough), schema)
+    return rows.select("folder", "file_name", "text", *passthrough).mapInArrow(_file_writer(root, passthrough), schema)
 
 
 def write_text_files(rows: DataFrame, root: str) -> int:
     """Write each row's ``text`` to ``<root>/<folder>/<file_name>``; return the number of files."""
-    written = rows.select("folder", "file_name", "text").mapInPandas(_file_writer(root, []), "files long")
+    written = rows.select("folder", "file_name", "text").mapInArrow(_file_writer(root, []), "files long")
     total = written.agg(F.sum("files")).first()[0]
     return int(total or 0)
 
 
 def _ledger(spark: SparkSession, layout: Layout, kind: str) -> DataFrame | None:
-    ledger = read_if_exists(spark, layout.ledger)
+    ledger = read_if_exists(spark, layout.ledger, schema=LEDGER_SCHEMA)
     return None if ledger is None else ledger.where(F.col("kind") == kind)
 
 
@@ -143,7 +158,7 @@ def quarantine(spark: SparkSession, layout: Layout) -> DataFrame | None:
 
 def next_batch(spark: SparkSession, layout: Layout) -> int:
     """The next landing batch number: one more than the largest in the ledger."""
-    ledger = read_if_exists(spark, layout.ledger)
+    ledger = read_if_exists(spark, layout.ledger, schema=LEDGER_SCHEMA)
     if ledger is None:
         return 1
     top = ledger.agg(F.max("batch")).first()[0]
@@ -185,11 +200,11 @@ def land_verdicts(spark: SparkSession, layout: Layout, verdicts: DataFrame, batc
     earlier_landed = landed_index(spark, layout)
     if earlier_landed is not None:
         # Rejected rows carry NULL keys and so never match.
-        keys = earlier_landed.where(F.col("batch") != batch).select(*LANDED_KEY).distinct()
+        keys = earlier_landed.where(F.col("batch") != batch).select(*LANDED_KEY)
         rows = rows.join(keys, LANDED_KEY, "left_anti")
     earlier_rejected = quarantine(spark, layout)
     if earlier_rejected is not None:
-        seen = earlier_rejected.where(F.col("batch") != batch).select(F.col("fetch_id").alias("_seen")).distinct()
+        seen = earlier_rejected.where(F.col("batch") != batch).select(F.col("fetch_id").alias("_seen"))
         rows = rows.join(seen, (F.col("fetch_id") == F.col("_seen")) & F.col("reason").isNotNull(), "left_anti")
     landed = F.col("reason").isNull()
     ledger_rows = rows.select(

@@ -19,4 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: tuple[str, ..
 
 def read_fetches(spark: SparkSession, root: str, table: str, columns: tuple[str, ...] = FETCH_COLUMNS) -> DataFrame:
     """Fetch records of one document table: fetch_id, url, fetched_at, body."""
+    # Bodies may repeat a key, also in a session that was not built here.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, root, table, columns)
