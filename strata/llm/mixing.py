@@ -63,6 +63,8 @@ def share_out(budget: float, weights: list[float], room: list[float]) -> list[fl
 
 def leaf_budgets(supply: Mapping[tuple[str, ...], int], mixture: Mixture) -> dict[tuple[str, ...], float]:
     """Tokens to take from each leaf, given the tokens it has."""
+    if not supply:
+        return {}
     room: dict[tuple[str, ...], float] = {}
     children: dict[tuple[str, ...], set[tuple[str, ...]]] = {}
     for leaf, tokens in supply.items():
