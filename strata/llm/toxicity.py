@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,11 @@ def maximal_segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) of ``scores``, in order, in linear time."""
     # Per open segment: start, end, total before it, total at its end, nearest earlier one that begins lower.
     found: list[tuple[int, int, float, float, int]] = []
-    total = 0.0
+    totals = list(accumulate(scores, initial=0.0))
     for i, score in enumerate(scores):
-        before, total = total, total + score
         if score <= 0:
             continue
+        before, total = totals[i], totals[i + 1]
         start, at = i, before
         j = len(found) - 1
         while True:
@@ -65,29 +66,32 @@ class ToxicityModel:
     chance: float = 1.0
     slope: float = 1.0
     intercept: float = 0.0
-    memo: dict[tuple[str, int], float] = field(default_factory=dict)
+    memo: dict[int, dict[str, float]] = field(default_factory=dict)
 
     def word_score(self, word: str, without: int = -1) -> float:
         """Log-odds of ``word``, learned ``without`` one fold if that is 0 or 1."""
-        known = self.memo.get((word, without))
-        if known is None:
-            folds = [f for f in (0, 1) if f != without]
-            base = sum(self.rates[f] for f in folds) / len(folds)
-            rate = base
-            for key in [*(word[:n] + "*" for n in STEMS if len(word) > n), word]:
-                if seen := self.counts.get(key):
-                    toxic, both = (sum(seen[2 * f + k] for f in folds) for k in (0, 1))
-                    rate = (toxic + PRIOR_WEIGHT * rate) / (both + PRIOR_WEIGHT)
-            known = math.log(rate / (1 - rate)) - math.log(base / (1 - base)) - WORD_COST
-            if len(self.memo) >= MEMO_WORDS:
-                self.memo.clear()
-            self.memo[word, without] = known
-        return known
+        folds = [f for f in (0, 1) if f != without]
+        base = sum(self.rates[f] for f in folds) / len(folds)
+        rate = base
+        for key in [*(word[:n] + "*" for n in STEMS if len(word) > n), word]:
+            if seen := self.counts.get(key):
+                toxic, both = (sum(seen[2 * f + k] for f in folds) for k in (0, 1))
+                rate = (toxic + PRIOR_WEIGHT * rate) / (both + PRIOR_WEIGHT)
+        return math.log(rate / (1 - rate)) - math.log(base / (1 - base)) - WORD_COST
+
+    def word_scores(self, words: list[str], without: int) -> list[float]:
+        """The score of each word, looked up where it was seen before."""
+        memo = self.memo.setdefault(without, {})
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
+        for word in {w for w in words if w not in memo}:
+            memo[word] = self.word_score(word, without)
+        return list(map(memo.__getitem__, words))
 
     def segments(self, text: str, without: int = -1) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words and the maximal segments as character ranges with scores."""
         words = WORD.findall(text.lower())
-        scores = [self.word_score(w, without) for w in words]
+        scores = self.word_scores(words, without)
         if max(scores, default=0) <= 0:
             return len(words), []
         places = [m.span() for m in WORD.finditer(text)]
