@@ -71,7 +71,7 @@ def stage(spark: SparkSession, layout: Layout, feeds: tuple[str, ...], user: str
           when: str | None = None) -> list[tuple[str, int]]:
     """Stage every complete landing batch not staged yet; return the (feed, batch) pairs staged.
 
-    Only batch numbers reach the driver (one per landing run), never file names.
+    Spark lists the files of each batch on the driver while it is staged.
     """
     index = landed_index(spark, layout)
     done = []
