@@ -89,25 +89,24 @@ class ToxicityModel:
         return list(map(memo.__getitem__, words))
 
     def segments(self, text: str, without: int = -1) -> tuple[int, list[tuple[int, int, float]]]:
-        """The number of words and the maximal segments as character ranges with scores."""
+        """The number of words and the maximal segments as word ranges with scores."""
         words = WORD.findall(text.lower())
-        scores = self.word_scores(words, without)
-        if max(scores, default=0) <= 0:
-            return len(words), []
-        places = [m.span() for m in WORD.finditer(text)]
-        if len(places) != len(words):  # lower case can change how a text falls into words
-            places = [m.span() for m in WORD.finditer(text.lower())]
-        return len(words), [(places[a][0], places[b - 1][1], s) for a, b, s in maximal_segments(scores)]
+        return len(words), maximal_segments(self.word_scores(words, without))
 
     def evidence(self, n_words: int, score: float) -> float:
         """How much less likely than one such segment by chance a segment is, as a logarithm."""
         return score - math.log(self.chance * max(1, n_words))
 
     def judge(self, text: str, without: int = -1) -> tuple[float, list[tuple[int, int, float]]]:
-        """Total evidence and the significant passages."""
+        """Total evidence and the significant passages as character ranges."""
         n_words, segments = self.segments(text, without)
         passages = [(a, b, e) for a, b, s in segments if (e := self.evidence(n_words, s)) >= LEAST_EVIDENCE]
-        return sum(e for _, _, e in passages), passages
+        if not passages:
+            return 0.0, []
+        places = [m.span() for m in WORD.finditer(text)]
+        if len(places) != n_words:  # lower case can change how a text falls into words
+            places = [m.span() for m in WORD.finditer(text.lower())]
+        return sum(e for _, _, e in passages), [(places[a][0], places[b - 1][1], e) for a, b, e in passages]
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-min(50.0, max(-50.0, self.slope * evidence + self.intercept))))
