@@ -45,15 +45,19 @@ def prepared(fetches: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def valid_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER,
-                    rotate: bool = True) -> DataFrame:
+                    rotate: bool = True, keys: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """All valid fetches: feed, fetch_id, url, fetched_at, doc_id, page, name, document.
 
     With ``rotate`` false the documents are only pruned (the feeds' transforms are skipped).
+    ``keys`` names per feed the only top-level keys that a document still holds.
     """
     frames = []
     for f in feeds:
         spec = FEEDS[f] if rotate else FEEDS[f].without_transforms()
-        frames.append(prepared(read_fetches(spark, root, spec.table), spec))
+        docs = prepared(read_fetches(spark, root, spec.table), spec)
+        if keys is not None:
+            docs = docs.withColumn("document", D.keep_keys(F.col("document"), (), keys[f]))
+        frames.append(docs)
     return _union(frames)
 
 
@@ -61,13 +65,13 @@ LANDED_CARRY = ["fetch_id", "url", "fetched_at", "name", "document"]
 
 
 def landed_documents(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_ORDER,
-                     carry: list[str] | None = None) -> DataFrame:
+                     carry: list[str] | None = None, keys: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """The document each key lands with: per (feed, id, page) the valid fetch with the smallest fetch_id.
 
     Columns: feed, doc_id, page and ``carry`` (by default fetch_id, url, fetched_at, name and the
-    pruned, history-rotated document). Carrying fewer columns shrinks the shuffle.
+    pruned, history-rotated document). Fewer columns, or fewer document ``keys``, shrink the shuffle.
     """
-    docs = valid_documents(spark, root, feeds)
+    docs = valid_documents(spark, root, feeds, keys=keys)
     return first_per_key(docs, LANDED_KEY, "fetch_id", carry or LANDED_CARRY)
 
 
@@ -99,10 +103,6 @@ def landing_inputs(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED
     return landing_verdicts({f: read_fetches(spark, root, FEEDS[f].table) for f in feeds})
 
 
-def landed_feed(spark: SparkSession, root: str, feed: str, carry: list[str] | None = None) -> DataFrame:
-    return landed_documents(spark, root, (feed,), carry)
-
-
 # -- queries over the fetch tables ------------------------------------------------------------
 
 

@@ -34,17 +34,19 @@ def land_feeds(spark: SparkSession, fetch_root: str, layout: Layout, feeds: tupl
     return land_verdicts(spark, layout, landing_inputs(spark, fetch_root, feeds).select(*VERDICT_COLUMNS))
 
 
+def stored_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """A loaded warehouse table, read fresh from storage; without rows before its first load."""
+    df = read_table(spark, layout, name)
+    if df is None:
+        cols = ", ".join(f"{c} {'bigint' if c in ('id', 'era_id', 'value', 'link_id') else 'string'}"
+                         for c in TABLES[name].output_columns)
+        df = spark.createDataFrame([], cols)
+    return df
+
+
 def warehouse_of(spark: SparkSession, layout: Layout) -> M.Warehouse:
-    """The loaded warehouse tables, read fresh from storage."""
-    tables = {}
-    for name, spec in TABLES.items():
-        df = read_table(spark, layout, name)
-        if df is None:
-            cols = ", ".join(f"{c} {'bigint' if c in ('id', 'era_id', 'value', 'link_id') else 'string'}"
-                             for c in spec.output_columns)
-            df = spark.createDataFrame([], cols)
-        tables[name] = df
-    return M.Warehouse(tables)
+    """All loaded warehouse tables."""
+    return M.Warehouse({name: stored_table(spark, layout, name) for name in TABLES})
 
 
 def mart_frames(w: M.Warehouse) -> dict[str, DataFrame]:

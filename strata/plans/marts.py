@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.gaps import neighbour_gaps
 from strata.operators.pivot import pivot_counts
-from strata.plans.documents import landed_documents
 from strata.plans.specs import TABLES
-from strata.plans.warehouse import table_rows
+from strata.plans.warehouse import landed_for, table_rows
 
 DEFAULT_ERAS = list(range(1, 9))
 
@@ -36,8 +35,7 @@ def computed_warehouse(spark: SparkSession, sf_dir: str, names: list[str]) -> Wa
 
     The landed documents of the feeds the tables need are defined once; each table reads them.
     """
-    feeds = tuple(sorted({TABLES[n].feed for n in names}))
-    landed = landed_documents(spark, sf_dir, feeds, carry=["fetch_id", "document"])
+    landed = landed_for(spark, sf_dir, names)
     return Warehouse({n: table_rows(landed.where(F.col("feed") == TABLES[n].feed), TABLES[n], link_ids=False) for n in names})
 
 

@@ -93,7 +93,7 @@ def count_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     Every feed with listings or fetch records gets a row, even with nothing listed or landed.
     """
     listings = read_fetches(spark, sf_dir, LISTINGS_TABLE, ("feed", "fetch_id", "fetched_at", "body"))
-    report = count_drift_report(listings, landed_documents(spark, sf_dir))
+    report = count_drift_report(listings, landed_documents(spark, sf_dir, carry=["fetch_id"]))
     fetched = [read_fetches(spark, sf_dir, FEEDS[f].table, ("fetch_id",)).limit(1).select(F.lit(f).alias("feed"))
                for f in FEED_ORDER]
     seen = _union([listings.select("feed"), *fetched]).where(F.col("feed").isNotNull()).distinct()
@@ -122,7 +122,7 @@ def manifest_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     fetched = _union([
         read_fetches(spark, sf_dir, FEEDS[f].table, ("url",)).withColumn("feed", F.lit(f)) for f in FEED_ORDER
     ])
-    return coverage(listings, fetched, landed_documents(spark, sf_dir))
+    return coverage(listings, fetched, landed_documents(spark, sf_dir, carry=["fetch_id", "url"]))
 
 
 # -- references between feeds ------------------------------------------------------------------
@@ -147,7 +147,7 @@ def dangling_references(spark: SparkSession, sf_dir: str) -> DataFrame:
         "entities", "categories", "eras", "category_members", "skill_members", "family_members",
         "era_families", "initial_categories", "category_history",
     ])
-    families = landed_documents(spark, sf_dir, ("family",)).select("name")
+    families = landed_documents(spark, sf_dir, ("family",), carry=["fetch_id", "name"]).select("name")
     checks = [
         (w["category_members"], "entity", w["entities"], "category_members.entity"),
         (w["skill_members"], "entity", w["entities"], "skill_members.entity"),
@@ -179,7 +179,9 @@ def membership_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     w = computed_warehouse(spark, sf_dir, ["category_members"])
     pages = w["category_members"].where(F.col("entity").isNotNull()).select(
         "category", "entity", F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-    entities = landed_documents(spark, sf_dir, ("entity",)).select(
+    held = landed_documents(spark, sf_dir, ("entity",), carry=["fetch_id", "name", "document"],
+                            keys={"entity": ("categories", "past_categories")})
+    entities = held.select(
         F.explode(current_categories()).alias("category"), F.col("name").alias("entity")
     ).where(F.col("category").isNotNull() & F.col("entity").isNotNull()).select(
         "category", "entity", F.lit(0).alias("_a"), F.lit(1).alias("_b"))
@@ -282,7 +284,7 @@ def orphans(families: DataFrame, entities: DataFrame, era_families: DataFrame, f
 
 def orphan_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Families no era lists and entities no family lists, with their landed fetch."""
-    landed = landed_documents(spark, sf_dir, ("entity", "family", "era"))
+    landed = landed_documents(spark, sf_dir, ("entity", "family"), carry=["fetch_id", "name"])
     w = computed_warehouse(spark, sf_dir, ["era_families", "family_members"])
     return orphans(
         landed.where(F.col("feed") == "family").where(F.col("page") == 0),

@@ -1,4 +1,4 @@
-"""The twelve warehouse loaders: dimensions and link tables cut out of landed documents."""
+"""The twelve warehouse tables: dimensions and links cut out of landed documents."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators.flatten import normalize
 from strata.operators.guards import require_not_null
 from strata.operators.surrogate import with_link_ids
-from strata.plans.documents import landed_feed
+from strata.plans.documents import landed_documents
 from strata.plans.specs import TABLES, TableSpec
 
 
@@ -23,67 +23,21 @@ def table_rows(docs: DataFrame, spec: TableSpec, start: int = 0, link_ids: bool
     return rows.select(*spec.output_columns) if (spec.link_id and link_ids) else rows.select(*[c.name for c in spec.columns])
 
 
-def load_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    """One warehouse table computed from the fetch tables under ``sf_dir``."""
-    spec = TABLES[table]
-    return table_rows(landed_feed(spark, sf_dir, spec.feed, carry=["fetch_id", "document"]), spec)
+def keys_read(tables: list[str]) -> dict[str, tuple[str, ...]]:
+    """Per feed, the top-level document keys that ``tables`` are cut from."""
+    keys: dict[str, set[str]] = {}
+    for spec in (TABLES[t] for t in tables):
+        paths = [c.path for c in spec.columns if c.source == "doc"] + list(spec.explode[:1])
+        keys.setdefault(spec.feed, set()).update(path.removeprefix("$.") for path in paths)
+    return {feed: tuple(sorted(found)) for feed, found in keys.items()}
 
 
-def load_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Category dimension: id and name of every landed category document, page 0."""
-    return load_table(spark, sf_dir, "categories")
+def landed_for(spark: SparkSession, sf_dir: str, tables: list[str]) -> DataFrame:
+    """Landed documents of the feeds of ``tables``, holding only what those tables read."""
+    keys = keys_read(tables)
+    return landed_documents(spark, sf_dir, tuple(sorted(keys)), carry=["fetch_id", "document"], keys=keys)
 
 
-def load_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Skill dimension: id and name of every landed skill document, page 0."""
-    return load_table(spark, sf_dir, "skills")
-
-
-def load_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Entity dimension: id and name of every landed entity document."""
-    return load_table(spark, sf_dir, "entities")
-
-
-def load_eras(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Era dimension: id and name of every landed era document, page 0."""
-    return load_table(spark, sf_dir, "eras")
-
-
-def load_category_members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current category membership: one row per member listed on every landed category page."""
-    return load_table(spark, sf_dir, "category_members")
-
-
-def load_skill_members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which entities learn each skill: one row per learner on every landed skill page."""
-    return load_table(spark, sf_dir, "skill_members")
-
-
-def load_entity_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stat values: one row per stat of every landed entity document."""
-    return load_table(spark, sf_dir, "entity_stats")
-
-
-def load_family_members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Family membership: one row per variety of every landed family document."""
-    return load_table(spark, sf_dir, "family_members")
-
-
-def load_era_families(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Families each era introduces: one row per family on every landed era page."""
-    return load_table(spark, sf_dir, "era_families")
-
-
-def load_era_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Categories each era introduces: one row per category on every landed era page."""
-    return load_table(spark, sf_dir, "era_categories")
-
-
-def load_initial_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Original categories of each landed entity, restored from its rotated history."""
-    return load_table(spark, sf_dir, "initial_categories")
-
-
-def load_category_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Category changes: per landed entity, one row per category held after each history era."""
-    return load_table(spark, sf_dir, "category_history")
+def computed_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    """One warehouse table computed from the fetch tables under ``sf_dir``, without writing anything."""
+    return table_rows(landed_for(spark, sf_dir, [table]), TABLES[table])

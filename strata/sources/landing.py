@@ -34,6 +34,7 @@ LEDGER_COLUMNS = ["feed", "doc_id", "page", "name", "fetch_id", "fetched_at", "u
 LEDGER_SCHEMA = ("feed string, doc_id bigint, page bigint, name string, fetch_id bigint, fetched_at timestamp, "
                  "url string, reason string, batch int, kind string")
 OBJECT_STORES = {"s3", "gcs", "abfs"}
+READ_CHARS = 8 << 20  # texts of files that are handed on together
 
 
 @dataclass(frozen=True)
@@ -139,6 +140,29 @@ def write_text_files(rows: DataFrame, root: str) -> int:
     return int(total or 0)
 
 
+def read_text_files(rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` with the ``text`` of the file that each names in ``filename``, relative to ``root``.
+
+    The task that holds a row opens its file, so no folder is listed.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            start, size, texts = 0, 0, []
+            for end, name in enumerate(batch["filename"].to_pylist(), 1):
+                with filesystem.open_input_stream(f"{base}/{name}") as file:
+                    texts.append(file.read().decode("utf-8"))
+                size += len(texts[-1])
+                if size >= READ_CHARS or end == batch.num_rows:
+                    part = batch.slice(start, end - start)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+                    start, size, texts = end, 0, []
+
+    return rows.mapInArrow(read, rows.withColumn("text", F.lit(None).cast("string")).schema)
+
+
 def _ledger(spark: SparkSession, layout: Layout, kind: str) -> DataFrame | None:
     ledger = read_if_exists(spark, layout.ledger, schema=LEDGER_SCHEMA)
     return None if ledger is None else ledger.where(F.col("kind") == kind)

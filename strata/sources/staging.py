@@ -3,7 +3,8 @@
 Table layout: ``staging/<feed>/batch=<n>/`` (Parquet: feed, doc_id, page, document (Variant),
 filename, loaded_by, loaded_at). A batch job stages whole landing batches that are in the
 landing index but not yet in the staging table, writing each to its own partition with
-overwrite, so a repeated or retried run stages nothing twice. A continuous job reads the
+overwrite, so a repeated or retried run stages nothing twice. The landing index names the files,
+and the tasks open them; no folder is listed. A continuous job reads the
 landing folders as a file stream instead: Spark's file source records the files it consumed
 in the query's checkpoint, and each micro-batch is written to its own partition.
 """
@@ -17,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions import audit
 from strata.functions import documents as D
 from strata.operators.validation import parse_once
-from strata.sources.landing import Layout, landed_index, read_if_exists
+from strata.sources.landing import Layout, document_file_name, landed_index, read_if_exists, read_text_files
 from strata.sources.paths import folder_exists
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_TASK = 500
 STAGING_COLUMNS = ["feed", "doc_id", "page", "document", "filename", "loaded_by", "loaded_at"]
 
 
@@ -42,13 +44,12 @@ def staged_rows(raw: DataFrame, feed: str, user: str | None = None, when: str |
 
     ``filename`` is the file's path relative to the landing root: ``<feed>/batch=<n>/<name>.json``.
     """
-    path = F.col("path")
     return raw.select(
         F.lit(feed).alias("feed"),
         D.path_try_as(F.col("document"), "$.id", "bigint").alias("doc_id"),
         F.coalesce(D.path_try_as(F.col("document"), "$.page", "bigint"), F.lit(0).cast("bigint")).alias("page"),
         "document",
-        F.concat(F.lit(feed + "/"), F.regexp_extract(path, r"/([^/]+/[^/]+)$", 1)).alias("filename"),
+        "filename",
         audit.loaded_by(user).alias("loaded_by"),
         audit.loaded_at(when).alias("loaded_at"),
     )
@@ -69,17 +70,17 @@ def _batches(df: DataFrame | None, feed: str | None = None) -> set[int]:
 
 def stage(spark: SparkSession, layout: Layout, feeds: tuple[str, ...], user: str | None = None,
           when: str | None = None) -> list[tuple[str, int]]:
-    """Stage every complete landing batch not staged yet; return the (feed, batch) pairs staged.
-
-    Spark lists the files of each batch on the driver while it is staged.
-    """
+    """Stage every complete landing batch not staged yet; return the (feed, batch) pairs staged."""
     index = landed_index(spark, layout)
     done = []
     for feed in feeds:
         todo = sorted(_batches(index, feed) - _batches(read_staging(spark, layout, feed)))
         for batch in todo:
-            raw = read_json_documents(spark.read, layout.batch_folder(feed, batch))
-            rows = staged_rows(raw, feed, user, when)
+            landed = index.where((F.col("feed") == feed) & (F.col("batch") == batch))
+            names = landed.select(F.concat(F.lit(f"{feed}/batch={batch}/"), document_file_name("doc_id", "page")).alias("filename"))
+            tasks = max(spark.sparkContext.defaultParallelism, names.count() // FILES_PER_TASK)
+            texts = read_text_files(names.repartition(tasks), layout.landing)
+            rows = staged_rows(parse_once(texts, "text", "document"), feed, user, when)
             rows.write.mode("overwrite").parquet(f"{layout.staging(feed)}/batch={batch}")
             done.append((feed, batch))
     return done
@@ -92,7 +93,9 @@ def start_staging(spark: SparkSession, layout: Layout, feed: str, available_now:
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = staged_rows(read_json_documents(reader, layout.feed_folder(feed) + "/*"), feed, user, when)
+    name = F.concat(F.lit(feed + "/"), F.regexp_extract("path", r"/([^/]+/[^/]+)$", 1))
+    files = read_json_documents(reader, layout.feed_folder(feed) + "/*").withColumn("filename", name)
+    rows = staged_rows(files, feed, user, when)
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{layout.staging(feed)}/batch={epoch + 1}")

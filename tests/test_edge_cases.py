@@ -18,7 +18,7 @@ def folder(spark):
 
 @pytest.mark.parametrize("table", list(TABLES))
 def test_table_row_counts(spark, folder, table):
-    assert getattr(warehouse, f"load_{table}")(spark, folder).count() == TABLE_ROWS[table]
+    assert warehouse.computed_table(spark, folder, table).count() == TABLE_ROWS[table]
 
 
 @pytest.mark.parametrize("mart", list(MARTS))

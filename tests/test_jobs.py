@@ -37,7 +37,7 @@ def _files(folder):
 def test_full_load_counts_match_loaders_and_rerun_changes_nothing(spark, small):
     layout = _layout()
     first = {r["table_name"]: r["row_count"] for r in jobs.run_full_load(spark, small, layout).collect()}
-    expected = {t: getattr(warehouse, f"load_{t}")(spark, small).count() for t in TABLES}
+    expected = {t: warehouse.computed_table(spark, small, t).count() for t in TABLES}
     assert first == expected
     files = _files(os.path.join(layout.root, "landing"))
     again = {r["table_name"]: r["row_count"] for r in jobs.run_full_load(spark, small, layout).collect()}
@@ -74,7 +74,7 @@ def test_two_waves_equal_one_batch(spark, small):
     for t, spec in TABLES.items():
         cols = [c.name for c in spec.columns]
         loaded = read_table(spark, waved, t)
-        assert_same_rows(rows_of(loaded, cols), rows_of(getattr(warehouse, f"load_{t}")(spark, small), cols))
+        assert_same_rows(rows_of(loaded, cols), rows_of(warehouse.computed_table(spark, small, t), cols))
         if spec.link_id:
             ids = sorted(r["link_id"] for r in loaded.collect())
             assert ids == list(range(1, len(ids) + 1))
@@ -130,7 +130,7 @@ def test_batch_loaders_consume_each_staging_batch_once(spark, small):
     assert sorted(load_batches(spark, layout, tables)) == sorted((t, 1) for t in tables)
     assert load_batches(spark, layout, tables) == []
     for t in tables:
-        assert read_table(spark, layout, t).count() == getattr(warehouse, f"load_{t}")(spark, small).count()
+        assert read_table(spark, layout, t).count() == warehouse.computed_table(spark, small, t).count()
 
 
 def test_changed_content_for_a_landed_key_is_ignored(spark, tmp_path):

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck, rows_of, sql_rows
-from strata.plans import documents, marts, quality, sql, warehouse
+from strata.plans import documents, loads, marts, quality, sql, warehouse
 from strata.plans.specs import TABLES
 
-MODULES = (documents, warehouse, marts, quality)
+MODULES = (documents, loads, marts, quality)
 ORDERED = {"mart_category_counts", "mart_skill_counts", "mart_entity_scores", "mart_category_by_era"}
 QUERY_FUNCTION = {"refresh_eras": (quality, "era_check_replay"), "land_documents": (documents, "landed_documents")}
 
@@ -43,7 +43,7 @@ def test_query_matches_statement(spark, folder, name):
 
 @pytest.mark.parametrize("table", [t for t, s in TABLES.items() if s.link_id])
 def test_link_table_rows_and_ids(spark, folder, table):
-    df = getattr(warehouse, f"load_{table}")(spark, folder)
+    df = warehouse.computed_table(spark, folder, table)
     spec = TABLES[table]
     cols = [c.name for c in spec.columns]
     rows = df.collect()

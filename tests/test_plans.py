@@ -42,6 +42,6 @@ def test_plan_shape(spark, data_dir, module, name):
 
 
 def test_loader_scan_reads_only_needed_columns(spark, data_dir):
-    plan = _executed_plan(warehouse.load_categories(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _executed_plan(warehouse.computed_table(spark, os.path.join(data_dir, "sf0.001"), "categories"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("url" not in line.split("ReadSchema:")[-1] for line in scans)
