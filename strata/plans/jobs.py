@@ -7,6 +7,7 @@ folder and return what it produced.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,29 @@ def publish(spark: SparkSession, layout: Layout) -> list[str]:
     return list(MART_VIEWS)
 
 
+def share(spark: SparkSession, layout: Layout) -> None:
+    """Name the four marts in the catalog, where every session finds them, also one started later.
+
+    Each call writes the marts' current rows as a new version and then moves the names to it, so a
+    reader sees all of one version. Call it again after each load. Sessions of other applications
+    find the names where the catalog is a shared one.
+    """
+    version = uuid.uuid4().hex
+    for name, rows in mart_frames(warehouse_of(spark, layout)).items():
+        rows.write.parquet(layout.mart(name, version))
+        spark.sql(f"CREATE OR REPLACE VIEW default.{name} AS SELECT * FROM parquet.`{layout.mart(name, version)}`")
+
+
+def shared_marts(session: SparkSession) -> DataFrame:
+    """The shared marts as ``session`` reads them, one row per value: mart, name, measure, value."""
+    def values(mart: str) -> DataFrame:
+        rows = session.table(f"default.{mart}")
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("bigint").alias("value")) for c in rows.columns[1:]]
+        return rows.select(F.lit(mart).alias("mart"), F.col(rows.columns[0]).alias("name"), F.inline(F.array(*measures)))
+
+    return _union([values(mart) for mart in MART_VIEWS])
+
+
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rows per warehouse table, as one small DataFrame."""
     w = warehouse_of(spark, layout)
@@ -157,6 +181,14 @@ def publish_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     ])
 
 
+def share_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load a fresh warehouse, share its marts and return what another session reads."""
+    layout = Layout(new_work_folder(spark, "shared"))
+    run_full_load(spark, sf_dir, layout)
+    share(spark, layout)
+    return shared_marts(spark.newSession())
+
+
 def refresh_eras(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily era check replayed over the era listings: one row per check, logged and acted on."""
     layout = Layout(new_work_folder(spark, "refresh"))

@@ -158,6 +158,11 @@ def entries_of(w: Warehouse) -> DataFrame:
                             w["initial_categories"], w["era_categories"], w["category_history"])
 
 
+def debuts_of(w: Warehouse) -> DataFrame:
+    """Debut eras over the tables of a warehouse."""
+    return entity_debuts(w["family_members"], w["era_families"], w["initial_categories"], w["era_categories"])
+
+
 ENTRY_TABLES = ["categories", "eras", "family_members", "era_families", "initial_categories",
                 "era_categories", "category_history"]
 
@@ -189,8 +194,7 @@ def mart_category_by_era(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def entity_debut(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per entity, the era in which it could first appear."""
-    w = computed_warehouse(spark, sf_dir, ["family_members", "era_families", "initial_categories", "era_categories"])
-    return entity_debuts(w["family_members"], w["era_families"], w["initial_categories"], w["era_categories"])
+    return debuts_of(computed_warehouse(spark, sf_dir, ["family_members", "era_families", "initial_categories", "era_categories"]))
 
 
 def category_entries_by_era(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,6 +70,12 @@ class Layout:
     def check_log(self) -> str:
         return self._join("check_log")
 
+    def fetches(self, feed: str) -> str:
+        return self._join("fetches", feed)
+
+    def mart(self, name: str, version: str) -> str:
+        return self._join("marts", name, version)
+
     def checkpoint(self, name: str) -> str:
         return self._join("checkpoints", name)
 

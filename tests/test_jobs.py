@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of
-from strata.plans import jobs, quality, warehouse
+from strata.plans import jobs, marts, quality, warehouse
 from strata.plans.documents import landed_documents, rejected_fetches
 from strata.plans.specs import FEED_ORDER, TABLES
 from strata.sources.landing import Layout, land, landed_index
@@ -180,3 +180,18 @@ def test_replayed_landing_batch_changes_nothing(spark, small):
     land_verdicts(spark, layout, verdicts, batch=2)
     assert landed_index(spark, layout).where("batch = 2").count() == 0
     assert quarantine(spark, layout).where("batch = 2").count() == 0
+
+
+def test_other_sessions_read_shared_marts_and_follow_each_load(spark, small):
+    layout = _layout()
+    other = spark.newSession()
+    for feed in ("category", "skill"):
+        jobs.land_feeds(spark, small, layout, (feed,))
+        stage(spark, layout, (feed,))
+        load_batches(spark, layout, [t for t, s in TABLES.items() if s.feed == feed])
+        jobs.share(spark, layout)
+        for mart, name in (("mart_category_counts", "category"), ("mart_skill_counts", "skill")):
+            expected = rows_of(getattr(marts, mart)(spark, small)) if name <= feed else []
+            assert_same_rows(rows_of(other.table(f"default.{mart}")), expected)
+    values = jobs.shared_marts(other).where("mart = 'mart_skill_counts' AND measure = 'member_count'")
+    assert_same_rows(rows_of(values, ["name", "value"]), rows_of(marts.mart_skill_counts(spark, small), ["skill", "member_count"]))
