@@ -6,7 +6,8 @@ is their weighted Jaccard similarity. Draws are joined into bands; texts that ag
 meet in a bucket. There each is first compared with one member, the bucket's hub, and real similarity
 decides on a link. Linked texts form a class. Texts of one bucket that are then still in different
 classes are compared with more hubs: in a bucket of up to ``HUBS`` texts that is with all others. All
-buckets rank texts alike, so a large family of copies has few hubs and no need of all its pairs.
+buckets rank texts alike, so a large family of copies has few hubs and no need of all its pairs. What
+larger buckets still hold in different classes is joined on its rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BANDS, DRAWS = 14, 4  # two texts 0.8 alike share a bucket with probability 0.99
 IDF_SHARE = 0.05  # how much rarity adds to a weight: edits are rare, and must not outweigh what copies share
 SLACK = 0.01  # weights may put a pair whose plain similarity is just enough this far below
 HUBS = 9
+ROUNDING = 1e-6
 FREQUENCY_BITS = 18
 CHUNK = 1024
 BLOCK_SHINGLES = 1 << 17
@@ -224,11 +226,44 @@ def merge_classes(classes: DataFrame, links: DataFrame, folder: str) -> DataFram
         links, turn = links.select("a", "b"), turn + 1
 
 
+def possible_pairs(texts: DataFrame, weights: Weights, similarity: float, folder: str) -> DataFrame:
+    """All pairs (a, b) of ``texts`` (doc_id, class_id, text) from different classes that can be alike enough.
+
+    Shingles are put in one order for all texts, the rarest first. What two texts share weighs no more
+    than what either has from their first common shingle on, so that shingle stands near the start of
+    both, and only those starts are joined. Texts that share just a common passage do not meet.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, found in _blocks(batch):
+                text = np.repeat(np.arange(end - start), np.diff(np.append(found.starts, len(found.ids))))
+                order = np.lexsort((found.ids, -shared.value.idf[_slots(found.ids)], text))
+                weight = shared.value.of(found).astype(float)[order]
+                total = np.add.reduceat(weight, found.starts)[text]
+                before = np.cumsum(weight) - weight
+                left = total - (before - before[found.starts][text])
+                keep = np.flatnonzero(left >= similarity * total - ROUNDING)
+                rows = pa.array(start + text[keep])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(rows), batch["class_id"].take(rows), pa.array(found.ids[order][keep].view(np.int64)),
+                     pa.array(left[keep]), pa.array(total[keep])], ["doc_id", "class_id", "shingle", "rest", "total"])
+
+    hashed = texts.select("doc_id", "class_id", word_hashes(F.col("text")).alias("words"))
+    rarest = through_file(hashed.mapInArrow(starts, "doc_id long, class_id long, shingle long, rest double, total double"), folder)
+    a, b = rarest.alias("a"), rarest.alias("b")
+    enough = F.least("a.rest", "b.rest") >= (F.col("a.total") + F.col("b.total")) * similarity / (1 + similarity) - ROUNDING
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.class_id") != F.col("b.class_id"))
+    return a.join(b, met & enough).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of its class), kept and class_size, one row per row.
 
     Equal texts are one text from the start. NULL counts as empty, and empty texts are equal.
-    Repeated rows with one doc_id share its class. Other columns are ignored; no rows give no rows.
+    Repeated rows with one doc_id share its class. A row without doc_id belongs to the class of its
+    equal texts, or to none. Other columns are ignored; no rows give no rows.
     """
     folder = new_work_folder(docs.sparkSession, "near")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
@@ -255,10 +290,19 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         links = through_file(verified(pairs, met, weights, similarity - SLACK), f"{folder}/links-{hubs}")
         classes = merge_classes(classes, links, f"{folder}/merge-{hubs}")
+    placed = members.join(classes, "doc_id")
+    unsettled = placed.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    unsettled = unsettled.filter((F.col("n") > HUBS) & (F.col("low") < F.col("high"))).select("band", "key")
+    rest = placed.join(unsettled, ["band", "key"]).select("doc_id", "class_id").distinct()
+    pairs = possible_pairs(met.join(rest, "doc_id"), weights, similarity - SLACK, f"{folder}/rarest")
+    links = through_file(verified(pairs, met, weights, similarity - SLACK), f"{folder}/links-rest")
+    classes = merge_classes(classes, links, f"{folder}/merge-rest")
     placed = copies.join(classes.select(F.col("doc_id").alias("first_id"), "class_id"), "first_id", "left").select(
         "doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
     sizes = placed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return placed.join(sizes, "class_id").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "class_size")
+    return placed.join(sizes.withColumnRenamed("class_id", "_class"), F.col("class_id").eqNullSafe(F.col("_class"))).select(
+        "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"), "class_size")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,3 +98,25 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert [classes[i] for i in range(30)] == [*range(20), *range(10)]
     assert classes[30] == classes[31] and classes[33] == classes[34]
     assert near_dedup.near_groups(frame(spark, [])).count() == 0
+
+
+def test_rarest_shingles_find_every_pair_that_is_alike(spark):
+    rng = random.Random(5)
+    passage, base = words(rng, 120), words(rng, 60)
+    texts = [passage + words(rng, 60) for _ in range(30)]
+    texts += [passage + [w if rng.random() > 0.03 else "edited" for w in base] for _ in range(30)]
+    docs = frame(spark, [" ".join(t) for t in texts]).withColumn("class_id", F.col("doc_id"))
+    hashed = docs.select("doc_id", near_dedup.word_hashes(F.col("text")).alias("words")).orderBy("doc_id")
+    weights = near_dedup.Weights(near_dedup.shingle_frequencies(hashed), len(texts), 1)
+    sets = [near_dedup.shingles(np.array(r["words"]), np.array([len(r["words"])])) for r in hashed.collect()]
+    alike = {(a, b) for a in range(60) for b in range(a) if weights.similarity(sets[a], sets[b]) >= 0.8}
+    folder = near_dedup.new_work_folder(spark, "rarest")
+    found = {(r["a"], r["b"]) for r in near_dedup.possible_pairs(docs, weights, 0.8, f"{folder}/rows").collect()}
+    assert alike and alike <= found and all(a >= 30 and b >= 30 for a, b in found)
+
+
+def test_near_copies_without_doc_id_stay(spark):
+    docs = spark.createDataFrame([(None, "one text"), (None, "another text"), (3, "one text")], "doc_id long, text string")
+    got = near_dedup.near_groups(docs).collect()
+    assert sorted((str(r["doc_id"]), str(r["class_id"])) for r in got) == [("3", "3"), ("None", "3"), ("None", "None")]
+    assert near_dedup.drop_near_copies(docs).count() == 3
