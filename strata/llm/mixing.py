@@ -26,11 +26,14 @@ UNKNOWN = "unknown"
 class Mixture:
     """``weights`` maps paths such as ``("web", "en")`` to their weight among their siblings.
 
-    Paths without a weight count as ``other``. The budget is ``share`` of all tokens, or ``tokens``.
+    Paths without a weight count as ``other`` each. With ``by_size`` they count as much together, but
+    divide it by the tokens they have, so none is cut back in favour of another. The budget is ``share``
+    of all tokens, or ``tokens``.
     """
 
     weights: Mapping[tuple[str, ...], float] = field(default_factory=dict)
     other: float = 1.0
+    by_size: bool = False
     share: float = 1.0
     tokens: int | None = None
     max_epochs: int = 2
@@ -38,7 +41,7 @@ class Mixture:
 
 
 # Web text is the bulk of a corpus; short notes and very long texts are kept to a smaller part.
-PRODUCTION = Mixture(weights={("article",): 6.0, ("note",): 2.0, ("book",): 2.0, ("article", "en"): 3.0, ("note", "en"): 3.0, ("book", "en"): 3.0})
+PRODUCTION = Mixture(weights={("article",): 6.0, ("note",): 2.0, ("book",): 2.0, ("article", "en"): 3.0, ("note", "en"): 3.0, ("book", "en"): 3.0}, by_size=True)
 
 
 def text_domain(text: Column) -> Column:
@@ -61,6 +64,16 @@ def share_out(budget: float, weights: list[float], room: list[float]) -> list[fl
     return given
 
 
+def sibling_weights(siblings: list[tuple[str, ...]], room: Mapping[tuple[str, ...], float], mixture: Mixture) -> list[float]:
+    """The weight of each of ``siblings``, which can take ``room``."""
+    unstated = [s for s in siblings if s not in mixture.weights]
+    size = sum(room.get(s, 0.0) for s in unstated)
+    if not mixture.by_size or not size:
+        return [mixture.weights.get(s, mixture.other) for s in siblings]
+    unit = mixture.other * len(unstated) / size
+    return [mixture.weights[s] if s in mixture.weights else unit * room.get(s, 0.0) for s in siblings]
+
+
 def leaf_budgets(supply: Mapping[tuple[str, ...], int], mixture: Mixture) -> dict[tuple[str, ...], float]:
     """Tokens to take from each leaf, given the tokens it has."""
     if not supply:
@@ -80,8 +93,7 @@ def leaf_budgets(supply: Mapping[tuple[str, ...], int], mixture: Mixture) -> dic
         node, budget = waiting.pop()
         below = sorted(children.get(node, ()))
         if below:
-            weights = [mixture.weights.get(c, mixture.other) for c in below]
-            waiting += zip(below, share_out(budget, weights, [room.get(c, 0.0) for c in below]))
+            waiting += zip(below, share_out(budget, sibling_weights(below, room, mixture), [room.get(c, 0.0) for c in below]))
         else:
             budgets[node] = budget
     return budgets
@@ -99,7 +111,8 @@ def mix(docs: DataFrame, mixture: Mixture = PRODUCTION, domain: Column | None =
     tokens = (F.length(whole_text()) - F.length(F.translate(whole_text(), " ", "")) + 1).cast("long")
     sized = through_file(docs.select("doc_id", F.struct(*[n.alias(level) for n, level in zip(names, LEVELS)]).alias("leaf"), tokens.alias("tokens")), f"{folder}/sizes")
     supply = {tuple(r["leaf"]): r["tokens"] for r in sized.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).toLocalIterator()}
-    takes = [(leaf, int(budget // supply[leaf]), int(budget % supply[leaf])) for leaf, budget in leaf_budgets(supply, mixture).items()]
+    # Whole tokens: a budget that rounding errors put just below an epoch still takes all of it.
+    takes = [(leaf, *divmod(round(budget), supply[leaf])) for leaf, budget in leaf_budgets(supply, mixture).items()]
     plan = docs.sparkSession.createDataFrame(
         takes, "leaf struct<domain:string,lang:string,source:string>, epochs int, rest long")
 

@@ -104,6 +104,15 @@ def test_shortages_go_to_siblings_first():
     assert budgets == {("a", "x", "1"): 10, ("a", "x", "2"): 50, ("b", "y", "1"): 340}
 
 
+def test_only_stated_weights_cut_sources_back():
+    supply = {("article", "en", "large"): 9000, ("article", "en", "small"): 1000}
+    assert {leaf: round(b) for leaf, b in mixing.leaf_budgets(supply, mixing.PRODUCTION).items()} == supply
+    # English has a weight of 3 beside two languages that count as 2 together.
+    budgets = mixing.leaf_budgets({**supply, ("article", "de", "a"): 6000, ("article", "fr", "a"): 2000}, mixing.PRODUCTION)
+    assert {leaf: round(b) for leaf, b in budgets.items()} == {
+        ("article", "en", "large"): 9720, ("article", "en", "small"): 1080, ("article", "de", "a"): 5400, ("article", "fr", "a"): 1800}
+
+
 def test_mixture_takes_about_its_budget(spark):
     rows = [(i, "w " * 9 + "w", "en", "big" if i % 4 else None) for i in range(2000)] + [(5000, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
