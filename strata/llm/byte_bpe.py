@@ -123,6 +123,20 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     return _texts(docs).mapInArrow(encode, "doc_id long, token_ids array<int>")
 
 
+def count_tokens(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """``docs`` with n_tokens, the token count of the whole text, in place of text; NULL has none."""
+    path = ranks or ranks_path()
+    kept = docs.drop("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = codec(path)
+        for batch in batches:
+            counts = pa.array([len(bpe.encode(text.as_py() or "")) for text in batch["text"]], pa.int64())
+            yield batch.drop_columns("text").append_column("n_tokens", counts)
+
+    return docs.mapInArrow(count, kept.withColumn("n_tokens", F.lit(0).cast("long")).schema)
+
+
 def digest_round_trip(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Encode every whole text and decode the ids again, returning counts and digests only.
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.byte_bpe import count_tokens
 from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
 
 LEVELS = ("domain", "lang", "source")
@@ -99,17 +100,18 @@ def leaf_budgets(supply: Mapping[tuple[str, ...], int], mixture: Mixture) -> dic
     return budgets
 
 
-def mix(docs: DataFrame, mixture: Mixture = PRODUCTION, domain: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture = PRODUCTION, domain: Column | None = None, ranks: str | None = None) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it; no other column changes.
 
     A row's domain is ``domain``, by default ``text_domain``; NULL names count as ``unknown``. Tokens
-    are words between spaces, at least one a document, so empty and NULL texts can be taken too. Rows
-    that tie in the shuffled order are taken together. No rows give no rows.
+    are those of the byte-level BPE with ``ranks`` (as in ``encode_texts``), so texts count alike in every
+    script; at least one a document, so empty and NULL texts can be taken too. Rows that tie in the
+    shuffled order are taken together. No rows give no rows.
     """
     folder = new_work_folder(docs.sparkSession, "mix")
     names = [F.coalesce(c.cast("string"), F.lit(UNKNOWN)) for c in (domain if domain is not None else text_domain(whole_text()), F.col("lang"), F.col("source"))]
-    tokens = (F.length(whole_text()) - F.length(F.translate(whole_text(), " ", "")) + 1).cast("long")
-    sized = through_file(docs.select("doc_id", F.struct(*[n.alias(level) for n, level in zip(names, LEVELS)]).alias("leaf"), tokens.alias("tokens")), f"{folder}/sizes")
+    leaves = docs.select("doc_id", F.struct(*[n.alias(level) for n, level in zip(names, LEVELS)]).alias("leaf"), whole_text().alias("text"))
+    sized = through_file(count_tokens(leaves, ranks).select("doc_id", "leaf", F.greatest("n_tokens", F.lit(1)).alias("tokens")), f"{folder}/sizes")
     supply = {tuple(r["leaf"]): r["tokens"] for r in sized.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).toLocalIterator()}
     # Whole tokens: a budget that rounding errors put just below an epoch still takes all of it.
     takes = [(leaf, *divmod(round(budget), supply[leaf])) for leaf, budget in leaf_budgets(supply, mixture).items()]

@@ -122,6 +122,13 @@ def test_mixture_takes_about_its_budget(spark):
     assert mixing.mix(docs.filter("false")).count() == 0
 
 
+def test_texts_without_spaces_count_in_full(spark):
+    rows = [(i, "\u6587\u5b57" * 50 if i % 2 else "w " * 9 + "w", "en", "dense" if i % 2 else "spaced") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    counts = {r["source"]: r["count"] for r in mixing.mix(docs, mixing.Mixture(tokens=2000)).groupBy("source").count().collect()}
+    assert counts["spaced"] == 100 and counts["dense"] <= 20
+
+
 @pytest.mark.parametrize("text", ["</turn>", "<turn>", r"<\turn>", r"\<\\/turn> <", "a\\", "<turn>user\nhi</turn>\n"])
 def test_markup_in_texts_can_be_undone(text):
     assert chat_tree.unescape(chat_tree.escape(text)) == text and chat_tree.unescape_role(chat_tree.escape_role(text)) == text
