@@ -112,19 +112,23 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(50.0, max(-50.0, self.slope * evidence + self.intercept))))
 
 
-def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve, by Newton steps that are halved until they help."""
+def fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of the logistic curve, by Newton steps that are halved until they help.
+
+    Each text counts by its ``weight``, relative to their mean.
+    """
+    weight = weight / weight.mean()
     x = np.stack([np.minimum(evidence, 20.0), np.ones_like(evidence)], axis=1)
     prior = np.array([0.1, 0.01])  # keeps the curve finite where evidence separates the labels
 
     def loss(w: np.ndarray) -> float:
         z = x @ w
-        return float(np.sum(np.logaddexp(0, z) - toxic * z) + prior @ w**2 / 2)
+        return float(weight @ (np.logaddexp(0, z) - toxic * z) + prior @ w**2 / 2)
 
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(prior), x.T @ (p - toxic) + prior * w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(prior), x.T @ (weight * (p - toxic)) + prior * w)
         while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
             step = step / 2
         w = w - step
@@ -137,7 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     """Learn from documents labelled toxic (1) or not (0), at most about ``sample_rows`` of them.
 
     Half of the sample is kept for toxic ones where there are enough. Chance and curve are fitted on
-    scores that each fold gets from words learned in the other.
+    scores that each fold gets from words learned in the other. For the curve, each sampled document
+    stands for all of its label that were not drawn, so scores keep to the real share of toxic ones.
     """
     spark = docs.sparkSession
     marked = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -145,7 +150,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     if len(sizes) < 2:
         return ToxicityModel({}, (0.5, 0.5), 1.0, 1.0, -2.0)
     order = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
-    share = F.when(F.col("toxic") == 1, F.lit(sample_rows / 2 / sizes[1])).otherwise(F.lit(sample_rows / 2 / sizes[0]))
+    rates = {label: min(1.0, sample_rows / 2 / n) for label, n in sizes.items()}
+    share = F.when(F.col("toxic") == 1, F.lit(rates[1])).otherwise(F.lit(rates[0]))
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(marked.filter(order < share)), "doc_id").withColumn(
         "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)).cast("int"))
     words = sample.select("toxic", "fold", F.explode(F.array_distinct(
@@ -180,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     model.chance = 1 / max(1e-9, sum(clean) / len(clean))
     evidence = np.array([sum(e for s in r["scores"] if (e := model.evidence(r["n"], s)) >= LEAST_EVIDENCE) for r in seen])
     toxic = np.array([r["toxic"] for r in seen], dtype=float)
-    model.slope, model.intercept = fit_curve(evidence, toxic)
+    model.slope, model.intercept = fit_curve(evidence, toxic, np.where(toxic == 1, 1 / rates[1], 1 / rates[0]))
     shared.unpersist()
     model.memo.clear()
     return model

@@ -45,6 +45,15 @@ def test_toxicity_of_unlabelled_texts(spark):
     assert kept.columns == docs.columns and kept.count() == sum(r["score"] < toxicity.TOXIC_FROM for r in rows.values())
 
 
+def test_scores_keep_the_real_share_of_toxic_texts(spark):
+    # Invented words that say nothing about the label, so every text is toxic with probability 0.1.
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(20)}" for _ in range(10))) for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    for sample_rows in (4000, 400):
+        assert 0.05 < toxicity.fit(docs, labels, sample_rows).score(0.0) < 0.2
+
+
 def luhn(digits):
     return sum(int(d) if i % 2 == 0 else int(d) * 2 - 9 * (int(d) > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
 
