@@ -1,7 +1,7 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-Candidates are long runs of letters, digits and key characters that hold a digit. A forest trained
-on labelled findings judges each by its length, how its characters change kind, how much of it is
+Candidates are long runs of letters, digits and key characters that hold a digit, and every value
+assigned to a key word, whatever it is made of. A forest trained on labelled findings judges each by its length, how its characters change kind, how much of it is
 made of common words, whether it stands in a path, and the words next to it.
 """
 
@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from strata.llm.located import located
 from strata.llm.shared import whole_text
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+=*"
 KEY_WORDS = "password|passwd|pwd|secret|token|key|apikey|api_key|credential|auth|bearer"
+LONG_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+=*"
+# The first look back is cheap and rules out most places.
+_AFTER_KEY = rf"""(?<=[=:>]\s{{0,20}}["'`]{{0,3}})(?<=(?i:{KEY_WORDS})["'`]?\s{{0,20}}[=:]{{1,2}}>?\s{{0,20}}["'`]{{0,3}})"""
+_QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\r\n]|\\.)++(?={q})" for q in "\"'`")
+# Without quotes a value ends at white space, less the punctuation before it, or where the next assignment begins.
+_BARE = r"""(?!["'`\s]|(?<=[=:])[=:>])(?:(?![.,;:)\]}>"'`]{0,8}+(?:\s|$)|[,;&]\s?["'`]?[\w-]{1,40}+["'`]?[=:])\S)++"""
+CANDIDATE = f"{_AFTER_KEY}(?:{_QUOTED}|{_BARE})|{LONG_RUN}"
 PATH_WORDS = "http|https|url|href|src|path|file|commit|sha|checksum|md5"
 DICTIONARY_WORDS = 500
 SAMPLE_ROWS = 20_000

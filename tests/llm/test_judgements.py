@@ -92,6 +92,22 @@ def test_forest_keeps_assigned_keys_and_drops_numbers(spark):
     assert {r["is_secret"] for r in secrets.find_secrets(docs, labelled.filter("false")).collect()} == {1}
 
 
+def test_values_assigned_to_key_words_are_candidates(spark):
+    # Made-up credentials.
+    texts = {
+        'password = "p4ss!word" x': ["p4ss!word"], "DB_PASSWORD=hunter; next": ["hunter"], "pwd: \u00e9t\u00e9!": ["\u00e9t\u00e9!"],
+        '{"token":"a b\\"c","user":"me"}': ['a b\\"c'], "?token=abc&user=me": ["abc"], "secret => 'x'": ["x"], "key='open": ["open"],
+        '{"key":12,"n":3}': ["12"], "password == \"a'b\"": ["a'b"], "a key word, a token": [], "user = me": [], "password = ": [],
+        "token = 0123456789abcdef01. Then 0123456789abcdef02": ["0123456789abcdef01", "0123456789abcdef02"],
+        "auth: " + "\u6587" * 50_000: ["\u6587" * 50_000]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in secrets.candidates(docs).orderBy("doc_id", "start").collect():
+        assert list(texts)[r["doc_id"]][r["start"]:r["end"]] == r["match"]
+        found[r["doc_id"]].append(r["match"])
+    assert list(found.values()) == list(texts.values())
+
+
 def test_names_split_into_their_most_likely_words():
     assert url_filter.split_name("bestshoesxq", {"best": 50, "shoes": 40, "be": 30, "shoe": 5}, 1000)[:2] == ["best", "shoes"]
 
