@@ -129,8 +129,9 @@ def format_conversations(paths: DataFrame, ranks: str | None = None, tree_chars:
     """Training sequences (``SEQUENCES``) for the distinct conversations in ``paths``.
 
     A sequence holds whole conversations and starts anew, with the shared turns repeated, once it
-    would pass ``sequence_tokens``; a longer conversation has a sequence of its own. The loss mask
-    covers the text of assistant turns, without their markup.
+    would pass ``sequence_tokens``. A conversation longer than that fits nowhere, so only what it adds
+    to the turns it shares is counted, and these are not repeated for it. The loss mask covers the text
+    of assistant turns, without their markup.
     """
     path = ranks or ranks_path()
 
@@ -145,7 +146,9 @@ def format_conversations(paths: DataFrame, ranks: str | None = None, tree_chars:
         for turns, path_id in rows:
             shared = _shared_turns(now.branch, turns)
             new = [encode(t) for t in turns[shared:]]
-            if now.ids and len(now.ids) + sum(len(ids) for ids, _ in new) > sequence_tokens:
+            added = sum(len(ids) for ids, _ in new)
+            common = sum(now.nodes[n]["end"] - now.nodes[n]["start"] for _, n in now.branch[:shared])
+            if now.ids and len(now.ids) + added - (common if common + added > sequence_tokens else 0) > sequence_tokens:
                 done.append(now)
                 new = [encode(t) for t in turns[:shared]] + new
                 shared, now = 0, _Sequence()

@@ -172,3 +172,11 @@ def test_shared_turns_are_written_once(spark):
     digests = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat_tree.conversation_digests(
         spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
     assert digests == {1: (2, 3), 2: (2, 10), 3: (1, 0)}
+
+
+def test_long_shared_turns_are_written_once(spark):
+    # Made-up chat turns.
+    turns = [t for i in range(5) for t in ((i, 0, "user", "word " * 100), (i, 1, "assistant", f"answer {i}"))]
+    paths = chat_tree.conversation_paths(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    rows = chat_tree.format_conversations(paths, sequence_tokens=80).collect()
+    assert len(rows) == 1 and len(rows[0]["leaves"]) == 5 and len(rows[0]["nodes"]) == 6
