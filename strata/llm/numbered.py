@@ -55,11 +55,11 @@ def with_found(blocks: DataFrame, table: DataFrame, key: str, expand: Callable[[
     """``expand(block, found)`` for each of ``blocks``, a stored table with one row a block.
 
     ``blocks`` has ``block`` and the array ``values``; ``table`` has one row for each distinct value in its
-    column ``key``. ``found`` holds the other columns of ``table``, row i for value number i.
+    column ``key``. ``found`` holds the other columns of ``table``, row i for value number i, NULL where there is none.
     """
     columns = [c for c in table.columns if c != key]
     entries = blocks.select(F.col("block").alias("in_block"), F.posexplode("values").alias("number", key))
-    found = entries.join(table, key).select("in_block", "number", *columns)
+    found = entries.join(table, key, "left").select("in_block", "number", *columns)
 
     def in_order(block: pa.Table, rows: pa.Table) -> pa.Table:
         return expand(block, rows.sort_by("number").select(columns))

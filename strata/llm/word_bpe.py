@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,35 +55,50 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
 
 def encoded_words(words: DataFrame, path: str) -> DataFrame:
-    """``words`` (distinct values of ``word``) with their ``ids``."""
+    """``words`` (distinct values of ``word``) with their ``token_ids``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = tokenizer(path).encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
             ids = pa.array([word.ids for word in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["word"], ids], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["word"], ids], ["word", "token_ids"])
 
-    return words.mapInArrow(encode, "word string, ids array<int>")
+    return words.mapInArrow(encode, "word string, token_ids array<int>")
 
 
 def pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The vocabulary, special tokens included: id and piece."""
+    """The vocabulary, special tokens included: id, piece."""
     return spark.createDataFrame(sorted((i, piece) for piece, i in tokenizer(path).get_vocab(True).items()), "id int, piece string")
 
 
-def decoded(coded: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """``coded`` (``key``, unique, and ``ids``) with ``decoded``, the pieces of its ids joined by spaces.
+def decode_ids(coded: DataFrame, key: str = "doc_id", path: str | None = None) -> DataFrame:
+    """``key``, token_ids and decoded: the pieces of each row's ``token_ids``, joined by spaces.
 
-    Rows without ids have NULL there.
+    Each batch's distinct ids are joined with the vocabulary. No ids, or NULL for them, decode to an empty text, and ids
+    that hold one outside the vocabulary to NULL. Repeated rows are each decoded.
     """
-    places = coded.select(key, F.posexplode("ids").alias("place", "id")).join(vocabulary, "id")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "piece")))
-    texts = places.groupBy(key).agg(F.array_join(in_order["piece"], " ").alias("decoded"))
-    return coded.join(texts, key, "left")
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch in zip(block_numbers(), batches):
+            ids = batch["token_ids"].flatten()
+            distinct = ids.dictionary_encode()
+            yield packed(block, keys=batch[key], n_ids=pc.fill_null(pc.list_value_length(batch["token_ids"]), 0), ids=ids,
+                         places=distinct.indices, values=distinct.dictionary)
+
+    def decode(block: pa.Table, found: pa.Table) -> pa.Table:
+        ends = pa.array(np.concatenate([[0], np.cumsum(unpacked(block, "n_ids").to_numpy())]), pa.int32())
+        texts = found["piece"].combine_chunks().take(unpacked(block, "places"))
+        return pa.table({key: unpacked(block, "keys"), "token_ids": pa.ListArray.from_arrays(ends, unpacked(block, "ids")),
+                         "decoded": pc.binary_join(pa.ListArray.from_arrays(ends, texts), " ")})
+
+    kind, spark = coded.schema[key].dataType.simpleString(), coded.sparkSession
+    blocks = coded.select(key, "token_ids").mapInArrow(
+        number, f"block long, keys array<{kind}>, n_ids array<int>, ids array<int>, places array<int>, values array<int>")
+    stored = through_file(blocks, new_work_folder(spark, "ids"))
+    return with_found(stored, pieces(spark, path or tokenizer_path()), "id", decode, f"{key} {kind}, token_ids array<int>, decoded string")
 
 
 def _spread(block: pa.Table, found: pa.Table) -> pa.Table:
     """doc_id, token_ids and decoded of a block's texts, from what was found for its distinct words."""
-    ids, texts = found["ids"].combine_chunks(), found["decoded"].combine_chunks()
+    ids, texts = found["token_ids"].combine_chunks(), found["decoded"].combine_chunks()
     words, counts = unpacked(block, "words").to_numpy(), unpacked(block, "n_words").to_numpy()
     some = pc.list_value_length(ids).to_numpy() > 0  # white space of other scripts has no tokens
     kept = np.concatenate([[0], np.cumsum(some[words])])
@@ -106,13 +121,11 @@ def _digests(block: pa.Table, found: pa.Table) -> pa.Table:
         "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for chunk in decoded.chunks for text in chunk]})
 
 
-def _coded(docs: DataFrame, path: str | None, expand, schema: str) -> DataFrame:
-    path, spark = path or tokenizer_path(), docs.sparkSession
-    folder = new_work_folder(spark, "words")
-    blocks = through_file(word_blocks(docs), f"{folder}/blocks")
+def _coded(docs: DataFrame, path: str | None, expand: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    path = path or tokenizer_path()
+    blocks = through_file(word_blocks(docs), new_work_folder(docs.sparkSession, "words"))
     words = blocks.select(F.explode("values").alias("word")).distinct()
-    coded = through_file(encoded_words(words, path), f"{folder}/ids")
-    return with_found(blocks, decoded(coded, pieces(spark, path), "word"), "word", expand, schema)
+    return with_found(blocks, decode_ids(encoded_words(words, path), "word", path), "word", expand, schema)
 
 
 def code_texts(docs: DataFrame, path: str | None = None) -> DataFrame:

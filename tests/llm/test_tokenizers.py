@@ -35,6 +35,13 @@ def test_word_table_codes_texts_as_the_library_does(spark):
     assert sorted(map(tuple, word_bpe.digest_texts(frame(spark, ODD)).collect())) == digests
 
 
+def test_ids_decode_to_pieces(spark):
+    rows = [(1, [3306, 49407, 267]), (1, []), (2, None), (None, [3306, 99999])]
+    got = word_bpe.decode_ids(spark.createDataFrame(rows, "doc_id long, token_ids array<int>")).collect()
+    assert sorted((str(r["doc_id"]), str(r["decoded"])) for r in got) == [
+        ("1", ""), ("1", "hello</w> <|endoftext|> ,</w>"), ("2", ""), ("None", "None")]
+
+
 def test_no_texts_have_no_tokens(spark):
     assert word_bpe.code_texts(frame(spark, ODD).where(F.lit(False))).count() == 0
 
