@@ -7,6 +7,7 @@ an occurrence. What the join finds goes back to the rows by position.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 32 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", block_chars: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
@@ -50,16 +51,28 @@ def unpacked(block: pa.Table, name: str) -> pa.Array:
     return block[name].combine_chunks().flatten()
 
 
-def with_found(blocks: DataFrame, table: DataFrame, key: str, expand: Callable[[pa.Table, pa.Table], pa.Table],
-               schema: str) -> DataFrame:
-    """``expand(block, found)`` for each of ``blocks``, a stored table with one row a block.
+def stored_by_block(blocks: DataFrame, folder: str) -> DataFrame:
+    """``blocks`` written to the shared ``folder`` in buckets by ``block``, so that ``with_found`` moves none of them."""
+    spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").option("path", folder).option("compression", "zstd").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name only; the files stay
+    return stored
 
-    ``blocks`` has ``block`` and the array ``values``; ``table`` has one row for each distinct value in its
-    column ``key``. ``found`` holds the other columns of ``table``, row i for value number i, NULL where there is none.
+
+def entries(blocks: DataFrame, value: str) -> DataFrame:
+    """Each block's distinct values: in_block, number and ``value``."""
+    return blocks.select(F.col("block").alias("in_block"), F.posexplode("values").alias("number", value))
+
+
+def with_found(blocks: DataFrame, found: DataFrame, expand: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``expand(block, rows)`` for each of ``blocks``, without its ``values``.
+
+    ``found`` has in_block, number and what was found for each of the ``entries``; ``rows`` has the latter in the
+    order of the values' numbers.
     """
-    columns = [c for c in table.columns if c != key]
-    entries = blocks.select(F.col("block").alias("in_block"), F.posexplode("values").alias("number", key))
-    found = entries.join(table, key, "left").select("in_block", "number", *columns)
+    columns = [c for c in found.columns if c not in ("in_block", "number")]
 
     def in_order(block: pa.Table, rows: pa.Table) -> pa.Table:
         return expand(block, rows.sort_by("number").select(columns))

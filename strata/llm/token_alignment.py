@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from strata.llm.byte_bpe import codec, ranks_path
-from strata.llm.numbered import block_numbers, packed, slices, unpacked, with_found
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
+from strata.llm.numbered import block_numbers, entries, packed, slices, stored_by_block, unpacked, with_found
+from strata.llm.shared import new_work_folder, read_table, whole_text
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLOCKS = ("block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
@@ -196,8 +196,8 @@ def report_alignment(docs: DataFrame, ranks: str | None = None, model: str | Non
     adds up how often each link's pair is linked in the corpus; groups_sha256 is the digest of the groups
     (``Aligner.group_digests``). Texts without tokens in ``align_texts`` have zeros and an empty digest.
     """
-    folder = new_work_folder(docs.sparkSession, "alignment")
-    blocks = through_file(linked_blocks(docs, ranks or ranks_path(), model or model_path()), f"{folder}/blocks")
+    blocks = linked_blocks(docs, ranks or ranks_path(), model or model_path())
+    blocks = stored_by_block(blocks, new_work_folder(docs.sparkSession, "alignment"))
 
     def report(block: pa.Table, pairs: pa.Table) -> pa.Table:
         links, n_links = unpacked(block, "links").to_numpy(), unpacked(block, "n_links")
@@ -207,7 +207,7 @@ def report_alignment(docs: DataFrame, ranks: str | None = None, model: str | Non
             "doc_id": unpacked(block, "doc_ids"), "n_a": unpacked(block, "n_a"), "n_b": unpacked(block, "n_b"), "n_groups": n_links,
             "n_links": n_links, "n_best": np.diff(sums[0]), "count_sum": np.diff(sums[1]), "groups_sha256": unpacked(block, "groups_sha256")})
 
-    return with_found(blocks, pair_counts(blocks), "pair", report, REPORT)
+    return with_found(blocks, entries(blocks, "pair").join(pair_counts(blocks), "pair").drop("pair"), report, REPORT)
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The tokenizer never merges across white space, so the tokens of a text are those of its words, one word
 after the other. Texts are split into words, each distinct word of the corpus is encoded once, and the
-ids are joined back to the words' positions. For decoding, the ids of the distinct words are joined with
-the vocabulary's pieces. A word here is what stands between ASCII white space; a text without any is
+ids are joined back to the words' positions. For decoding, ids are joined with the vocabulary's pieces. A word here is what stands between ASCII white space; a text without any is
 one word, and the results are the same.
 """
 
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.numbered import block_numbers, packed, slices, unpacked, with_found
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
+from strata.llm.numbered import block_numbers, entries, packed, slices, stored_by_block, unpacked, with_found
+from strata.llm.shared import new_work_folder, read_table, whole_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCKS = "block long, doc_ids array<long>, n_words array<int>, words array<int>, values array<string>"
@@ -54,97 +53,95 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(split, BLOCKS)
 
 
-def encoded_words(words: DataFrame, path: str) -> DataFrame:
-    """``words`` (distinct values of ``word``) with their ``token_ids``."""
+def encoded(words: DataFrame, path: str) -> DataFrame:
+    """``words`` with token_ids in place of ``word``. Equal words meet in one task, which encodes them once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[str, list[int]] = {}
         for batch in batches:
-            found = tokenizer(path).encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-            ids = pa.array([word.ids for word in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["word"], ids], ["word", "token_ids"])
+            coded = batch["word"].dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            new = [word for word in words if word not in last]
+            found = last | dict(zip(new, (e.ids for e in tokenizer(path).encode_batch_fast(new, add_special_tokens=False))))
+            ids = pa.array([found[word] for word in words], pa.list_(pa.int32()))
+            yield batch.drop_columns("word").append_column("token_ids", ids.take(coded.indices))
+            last = {word: found[word] for word in words[-1:]}  # the next batch may go on with it
 
-    return words.mapInArrow(encode, "word string, token_ids array<int>")
+    together = words.repartition("word").sortWithinPartitions("word")
+    return together.mapInArrow(encode, words.drop("word").withColumn("token_ids", F.lit(None).cast("array<int>")).schema)
 
 
-def pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The vocabulary, special tokens included: id, piece."""
-    return spark.createDataFrame(sorted((i, piece) for piece, i in tokenizer(path).get_vocab(True).items()), "id int, piece string")
+@functools.lru_cache(maxsize=2)
+def pieces(path: str) -> pa.Array:
+    """The vocabulary, special tokens included, by id; NULL where an id is free."""
+    names = {i: piece for piece, i in tokenizer(path).get_vocab(True).items()}
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+
 
+def decoded(ids: pa.ListArray, path: str) -> pa.Array:
+    """Each row's pieces, joined by spaces. The vocabulary is small, so the join by id takes place in the task."""
+    starts = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py(), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(starts, pieces(path).take(ids.flatten())), " ")
 
-def decode_ids(coded: DataFrame, key: str = "doc_id", path: str | None = None) -> DataFrame:
-    """``key``, token_ids and decoded: the pieces of each row's ``token_ids``, joined by spaces.
 
-    Each batch's distinct ids are joined with the vocabulary. No ids, or NULL for them, decode to an empty text, and ids
-    that hold one outside the vocabulary to NULL. Repeated rows are each decoded.
+def decode_ids(coded: DataFrame, path: str | None = None) -> DataFrame:
+    """doc_id and decoded, the text that each row's ``token_ids`` stand for.
+
+    NULL and no ids decode to an empty text. Ids outside the vocabulary are an error. Repeated rows are each decoded.
     """
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in zip(block_numbers(), batches):
-            ids = batch["token_ids"].flatten()
-            distinct = ids.dictionary_encode()
-            yield packed(block, keys=batch[key], n_ids=pc.fill_null(pc.list_value_length(batch["token_ids"]), 0), ids=ids,
-                         places=distinct.indices, values=distinct.dictionary)
-
-    def decode(block: pa.Table, found: pa.Table) -> pa.Table:
-        ends = pa.array(np.concatenate([[0], np.cumsum(unpacked(block, "n_ids").to_numpy())]), pa.int32())
-        texts = found["piece"].combine_chunks().take(unpacked(block, "places"))
-        return pa.table({key: unpacked(block, "keys"), "token_ids": pa.ListArray.from_arrays(ends, unpacked(block, "ids")),
-                         "decoded": pc.binary_join(pa.ListArray.from_arrays(ends, texts), " ")})
-
-    kind, spark = coded.schema[key].dataType.simpleString(), coded.sparkSession
-    blocks = coded.select(key, "token_ids").mapInArrow(
-        number, f"block long, keys array<{kind}>, n_ids array<int>, ids array<int>, places array<int>, values array<int>")
-    stored = through_file(blocks, new_work_folder(spark, "ids"))
-    return with_found(stored, pieces(spark, path or tokenizer_path()), "id", decode, f"{key} {kind}, token_ids array<int>, decoded string")
+    path = path or tokenizer_path()
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], decoded(batch["token_ids"], path)], ["doc_id", "decoded"])
+
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array().cast("array<int>")).alias("token_ids")
+    return coded.select(F.col("doc_id").cast("long").alias("doc_id"), ids).mapInArrow(decode, "doc_id long, decoded string")
 
 
 def _spread(block: pa.Table, found: pa.Table) -> pa.Table:
-    """doc_id, token_ids and decoded of a block's texts, from what was found for its distinct words."""
-    ids, texts = found["token_ids"].combine_chunks(), found["decoded"].combine_chunks()
-    words, counts = unpacked(block, "words").to_numpy(), unpacked(block, "n_words").to_numpy()
-    some = pc.list_value_length(ids).to_numpy() > 0  # white space of other scripts has no tokens
-    kept = np.concatenate([[0], np.cumsum(some[words])])
-    ends = kept[np.concatenate([[0], np.cumsum(counts)])]
-    words = words[some[words]]
-    taken = ids.take(pa.array(words))
-    token_ends = pa.array(taken.offsets.to_numpy()[ends], pa.int32())
-    word_texts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), texts.take(pa.array(words)))
-    return pa.table({"doc_id": unpacked(block, "doc_ids"), "token_ids": pa.ListArray.from_arrays(token_ends, taken.flatten()),
-                     "decoded": pc.binary_join(word_texts, " ")})
-
-
-def _digests(block: pa.Table, found: pa.Table) -> pa.Table:
-    texts = _spread(block, found)
-    ids, decoded = texts["token_ids"].combine_chunks(), texts["decoded"]
+    """doc_id and token_ids of a block's texts, from the ids of its distinct words."""
+    words = unpacked(block, "words")
+    ends = np.concatenate([[0], np.cumsum(unpacked(block, "n_words").to_numpy())])
+    taken = found["token_ids"].combine_chunks().take(words)
+    offsets = taken.offsets.to_numpy() - taken.offsets[0].as_py()
+    return pa.table({"doc_id": unpacked(block, "doc_ids"),
+                     "token_ids": pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), taken.flatten())})
+
+
+def _digests(texts: pa.Table, path: str) -> pa.Table:
+    ids = texts["token_ids"].combine_chunks()
     numbers, ends = ids.flatten().to_numpy().astype("<u4"), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
     return pa.table({
         "doc_id": texts["doc_id"], "n_tokens": pc.cast(pc.list_value_length(ids), pa.int64()),
         "ids_sha256": [hashlib.sha256(numbers[a:b]).hexdigest() for a, b in zip(ends, ends[1:])],
-        "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for chunk in decoded.chunks for text in chunk]})
+        "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded(ids, path)]})
 
 
-def _coded(docs: DataFrame, path: str | None, expand: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    path = path or tokenizer_path()
-    blocks = through_file(word_blocks(docs), new_work_folder(docs.sparkSession, "words"))
-    words = blocks.select(F.explode("values").alias("word")).distinct()
-    return with_found(blocks, decode_ids(encoded_words(words, path), "word", path), "word", expand, schema)
+def _coded(docs: DataFrame, path: str, finish: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    blocks = stored_by_block(word_blocks(docs), new_work_folder(docs.sparkSession, "words"))
+    return with_found(blocks, encoded(entries(blocks, "word"), path), lambda block, found: finish(_spread(block, found)), schema)
 
 
-def code_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """doc_id, token_ids (array of int) and decoded (string) of every whole text.
+def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """doc_id and token_ids (array of int) of every whole text.
 
-    ``path`` names a tokenizer file that every executor can open; by default the one in TOKENIZER_DIR.
-    Ids and decoded text are those that the tokenizer itself gives without adding special tokens; the
-    decoded text keeps the special tokens that a text spells out. NULL and empty texts have no tokens.
-    Repeated rows are each coded, other columns ignored, and no rows give no rows.
+    ``path`` names a tokenizer file that every executor can open; by default the one in TOKENIZER_DIR. The ids are those
+    that the tokenizer itself gives without adding special tokens; special tokens that a text spells out count. NULL and
+    empty texts have none. Repeated rows are each encoded, other columns ignored, and no rows give no rows.
     """
-    return _coded(docs, path, _spread, "doc_id long, token_ids array<int>, decoded string")
+    return _coded(docs, path or tokenizer_path(), lambda texts: texts, "doc_id long, token_ids array<int>")
 
 
-def digest_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Counts and digests of what ``code_texts`` gives: doc_id, n_tokens, ids_sha256 (ids as little-endian
-    unsigned 32-bit integers) and decoded_sha256 (decoded text in UTF-8)."""
-    return _coded(docs, path, _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def digest_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Encode every whole text and decode the ids again, returning counts and digests only.
+
+    Columns: doc_id, n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit integers) and decoded_sha256 (decoded
+    text in UTF-8). Rows as in ``encode_texts``.
+    """
+    path = path or tokenizer_path()
+    return _coded(docs, path, lambda texts: _digests(texts, path), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document."""
-    return digest_texts(read_table(spark, folder, "documents", ("doc_id", "text")))
+    return digest_round_trip(read_table(spark, folder, "documents", ("doc_id", "text")))

@@ -24,26 +24,23 @@ def frame(spark, texts):
 
 def test_word_table_codes_texts_as_the_library_does(spark):
     library = word_bpe.tokenizer(word_bpe.tokenizer_path())
-    expected = []
-    for i, text in enumerate(ODD):
-        ids = library.encode(text or "", add_special_tokens=False).ids
-        expected.append((i // 2, ids, library.decode(ids, skip_special_tokens=False)))
-    got = [(r["doc_id"], r["token_ids"], r["decoded"]) for r in word_bpe.code_texts(frame(spark, ODD)).collect()]
-    assert sorted(got) == sorted(expected)
-    digests = sorted((i, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
-                     for i, ids, text in expected)
-    assert sorted(map(tuple, word_bpe.digest_texts(frame(spark, ODD)).collect())) == digests
+    expected = [(i // 2, library.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(ODD)]
+    coded = word_bpe.encode_texts(frame(spark, ODD))
+    assert sorted(map(tuple, coded.collect())) == sorted(expected)
+    decoded = sorted((i, library.decode(ids, skip_special_tokens=False)) for i, ids in expected)
+    assert sorted(map(tuple, word_bpe.decode_ids(coded).collect())) == decoded
+    digests = [(i, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+                hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()) for i, ids in expected]
+    assert sorted(map(tuple, word_bpe.digest_round_trip(frame(spark, ODD)).collect())) == sorted(digests)
 
 
-def test_ids_decode_to_pieces(spark):
-    rows = [(1, [3306, 49407, 267]), (1, []), (2, None), (None, [3306, 99999])]
-    got = word_bpe.decode_ids(spark.createDataFrame(rows, "doc_id long, token_ids array<int>")).collect()
-    assert sorted((str(r["doc_id"]), str(r["decoded"])) for r in got) == [
-        ("1", ""), ("1", "hello</w> <|endoftext|> ,</w>"), ("2", ""), ("None", "None")]
+def test_missing_ids_decode_to_nothing(spark):
+    coded = spark.createDataFrame([(1, None), (None, [])], "doc_id int, token_ids array<long>")
+    assert [r["decoded"] for r in word_bpe.decode_ids(coded).collect()] == ["", ""]
 
 
 def test_no_texts_have_no_tokens(spark):
-    assert word_bpe.code_texts(frame(spark, ODD).where(F.lit(False))).count() == 0
+    assert word_bpe.encode_texts(frame(spark, ODD).where(F.lit(False))).count() == 0
 
 
 def plain_alignment(texts):
