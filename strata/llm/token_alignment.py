@@ -32,6 +32,7 @@ from strata.llm.shared import new_work_folder, read_table, whole_text
 MODEL_FILE = "piece_bpe_32k.model"
 BLOCKS = ("block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
           "links array<int>, values array<long>, times array<long>")
+BLOCK_CHARS = 4 << 20  # characters that are aligned at once
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>"
 REPORT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
@@ -151,7 +152,7 @@ def align_texts(docs: DataFrame, ranks: str | None = None, model: str | None = N
     paths = ranks or ranks_path(), model or model_path()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch)):
+        for part in (part for batch in batches for part in slices(batch, block_chars=BLOCK_CHARS)):
             found = aligner(*paths).align(part["text"].to_pylist())
             links, sides = found.link_starts, []
             for starts, values in ((found.a_starts, found.a), (found.b_starts, found.b)):
@@ -168,7 +169,7 @@ def linked_blocks(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     """Counts and digests of the aligned texts, with their links as numbers into each block's distinct id
     pairs (``BLOCKS``). A pair is one number: A's id above 32 bits of B's."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, part in zip(block_numbers(), (part for batch in batches for part in slices(batch))):
+        for block, part in zip(block_numbers(), (part for batch in batches for part in slices(batch, block_chars=BLOCK_CHARS))):
             both = aligner(ranks, model)
             found = both.align(part["text"].to_pylist())
             pairs, links, times = np.unique(found.a[found.a_links] << 32 | found.b[found.b_links], return_inverse=True, return_counts=True)

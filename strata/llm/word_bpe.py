@@ -2,8 +2,11 @@
 
 The tokenizer never merges across white space, so the tokens of a text are those of its words, one word
 after the other. Texts are split into words, each distinct word of the corpus is encoded once, and the
-ids are joined back to the words' positions. For decoding, ids are joined with the vocabulary's pieces. A word here is what stands between ASCII white space; a text without any is
-one word, and the results are the same.
+ids are joined back to the words' positions. For decoding, ids are joined with the vocabulary's pieces. A
+word here is what stands between ASCII white space, with the marks that follow it cut off; a text
+without any is one word, and the results are the same.
+
+The words travel in parcels: one row holds all words of a block that go to the same place.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +28,9 @@ from strata.llm.numbered import block_numbers, entries, packed, slices, stored_b
 from strata.llm.shared import new_work_folder, read_table, whole_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# The tokenizer never merges a letter with one of these marks after it.
+MARKS_AFTER_LETTERS = r"([A-Za-z])([.,;:!?%#*&$-])"
+PARCELS_PER_TASK = 4
 BLOCKS = "block long, doc_ids array<long>, n_words array<int>, words array<int>, values array<string>"
 
 
@@ -41,33 +48,59 @@ def tokenizer(path: str) -> Tokenizer:
     return found
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
-    """The texts as numbers into each block's distinct words (``BLOCKS``)."""
+def parcelled(words: pa.Array, n: int) -> tuple[list[str], np.ndarray]:
+    """``n`` parcels of ``words``, each joined by spaces, and every word's place in the parcels' words.
+
+    Equal words go to the parcel of the same number in every block.
+    """
+    texts = np.array(words.to_pylist(), dtype=object)
+    numbers = np.fromiter((zlib.crc32(word.encode()) % n for word in texts), np.int64, len(texts))
+    order = np.argsort(numbers, kind="stable")
+    places = np.empty(len(texts), dtype=np.int32)
+    places[order] = np.arange(len(texts), dtype=np.int32)
+    ends = np.searchsorted(numbers[order], np.arange(n + 1)).tolist()
+    in_order = texts[order].tolist()
+    return [" ".join(in_order[start:end]) for start, end in zip(ends, ends[1:])], places
+
+
+def word_blocks(docs: DataFrame, n_parcels: int) -> DataFrame:
+    """The texts as numbers into each block's distinct words, which are dealt into parcels (``BLOCKS``)."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in zip(block_numbers(), (part for batch in batches for part in slices(batch))):
-            words = pc.ascii_split_whitespace(part["text"])
-            coded = words.flatten().dictionary_encode()
-            yield packed(block, doc_ids=part["doc_id"], n_words=pc.list_value_length(words), words=coded.indices,
-                         values=coded.dictionary)
+            words = pc.ascii_split_whitespace(pc.replace_substring_regex(part["text"], MARKS_AFTER_LETTERS, r"\1 \2"))
+            flat = words.flatten()
+            some = pc.not_equal(flat, "")
+            kept = np.concatenate([[0], np.cumsum(some.to_numpy(zero_copy_only=False))])
+            coded = flat.filter(some).dictionary_encode()
+            parcels, places = parcelled(coded.dictionary, n_parcels)
+            yield packed(block, doc_ids=part["doc_id"], n_words=np.diff(kept[words.offsets.to_numpy() - words.offsets[0].as_py()]).astype(np.int32),
+                         words=places[coded.indices.to_numpy()], values=pa.array(parcels, pa.string()))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(split, BLOCKS)
 
 
-def encoded(words: DataFrame, path: str) -> DataFrame:
-    """``words`` with token_ids in place of ``word``. Equal words meet in one task, which encodes them once."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: dict[str, list[int]] = {}
-        for batch in batches:
-            coded = batch["word"].dictionary_encode()
-            words = coded.dictionary.to_pylist()
-            new = [word for word in words if word not in last]
-            found = last | dict(zip(new, (e.ids for e in tokenizer(path).encode_batch_fast(new, add_special_tokens=False))))
-            ids = pa.array([found[word] for word in words], pa.list_(pa.int32()))
-            yield batch.drop_columns("word").append_column("token_ids", ids.take(coded.indices))
-            last = {word: found[word] for word in words[-1:]}  # the next batch may go on with it
+def id_type(path: str) -> np.dtype:
+    """The smallest whole numbers that hold every id."""
+    return np.min_scalar_type(len(pieces(path)))
+
+
+def encoded(parcels: DataFrame, path: str) -> DataFrame:
+    """in_block, number, counts (tokens of each word) and ids (``id_type``) of every parcel of words.
+
+    The parcels of one number meet in one task, which encodes each distinct word once.
+    """
+    def encode(same: pa.Table) -> pa.Table:
+        words = pc.split_pattern(same["words"].combine_chunks(), " ")
+        coded = words.flatten().dictionary_encode()
+        found = tokenizer(path).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
+        ids = pa.array([word.ids for word in found], pa.list_(pa.from_numpy_dtype(id_type(path)))).take(coded.indices)
+        starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+        counts, flat, at = pc.list_value_length(ids), ids.flatten().to_numpy(), (ids.offsets.to_numpy() - ids.offsets[0].as_py())[starts].tolist()
+        return pa.table({"in_block": same["in_block"], "number": same["number"], "counts": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), counts),
+                         "ids": pa.array([flat[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
-    together = words.repartition("word").sortWithinPartitions("word")
-    return together.mapInArrow(encode, words.drop("word").withColumn("token_ids", F.lit(None).cast("array<int>")).schema)
+    filled = parcels.where(F.col("words") != "")
+    return filled.groupBy("number").applyInArrow(encode, "in_block long, number int, counts array<int>, ids binary")
 
 
 @functools.lru_cache(maxsize=2)
@@ -98,14 +131,15 @@ def decode_ids(coded: DataFrame, path: str | None = None) -> DataFrame:
     return coded.select(F.col("doc_id").cast("long").alias("doc_id"), ids).mapInArrow(decode, "doc_id long, decoded string")
 
 
-def _spread(block: pa.Table, found: pa.Table) -> pa.Table:
+def _spread(block: pa.Table, found: pa.Table, path: str) -> pa.Table:
     """doc_id and token_ids of a block's texts, from the ids of its distinct words."""
-    words = unpacked(block, "words")
-    ends = np.concatenate([[0], np.cumsum(unpacked(block, "n_words").to_numpy())])
-    taken = found["token_ids"].combine_chunks().take(words)
+    ids = np.frombuffer(b"".join(found["ids"].to_pylist()), id_type(path)).astype(np.int32)
+    word_ends = np.concatenate([[0], np.cumsum(found["counts"].combine_chunks().flatten().to_numpy())])
+    text_ends = np.concatenate([[0], np.cumsum(unpacked(block, "n_words").to_numpy())])
+    taken = pa.ListArray.from_arrays(pa.array(word_ends, pa.int32()), pa.array(ids)).take(unpacked(block, "words"))
     offsets = taken.offsets.to_numpy() - taken.offsets[0].as_py()
     return pa.table({"doc_id": unpacked(block, "doc_ids"),
-                     "token_ids": pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), taken.flatten())})
+                     "token_ids": pa.ListArray.from_arrays(pa.array(offsets[text_ends], pa.int32()), taken.flatten())})
 
 
 def _digests(texts: pa.Table, path: str) -> pa.Table:
@@ -118,8 +152,10 @@ def _digests(texts: pa.Table, path: str) -> pa.Table:
 
 
 def _coded(docs: DataFrame, path: str, finish: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    blocks = stored_by_block(word_blocks(docs), new_work_folder(docs.sparkSession, "words"))
-    return with_found(blocks, encoded(entries(blocks, "word"), path), lambda block, found: finish(_spread(block, found)), schema)
+    spark = docs.sparkSession
+    n_parcels = PARCELS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored_by_block(word_blocks(docs, n_parcels), new_work_folder(spark, "words"))
+    return with_found(blocks, encoded(entries(blocks, "words"), path), lambda block, found: finish(_spread(block, found, path)), schema)
 
 
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
