@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 16 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", block_chars: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
