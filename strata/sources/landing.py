@@ -70,6 +70,10 @@ class Layout:
     def check_log(self) -> str:
         return self._join("check_log")
 
+    @property
+    def era_checks(self) -> str:
+        return self._join("era_checks")
+
     def fetches(self, feed: str) -> str:
         return self._join("fetches", feed)
 
