@@ -7,23 +7,20 @@ folder and return what it produced.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import documents as D
-from strata.plans import marts as M
 from strata.plans.documents import landing_inputs
+from strata.plans.published import MARTS, publish, published_values, warehouse_of
 from strata.plans.quality import era_check_replay
 from strata.plans.specs import FEED_ORDER, TABLES
 from strata.session import new_work_folder
 from strata.sources.landing import INDEX_COLUMNS, VERDICT_COLUMNS, Layout, land_verdicts, landed_index, read_if_exists
 from strata.sources.staging import STAGING_COLUMNS, read_staging, stage
-from strata.streaming.loaders import load_batches, read_table
-
-MART_VIEWS = ("mart_category_counts", "mart_skill_counts", "mart_entity_scores", "mart_category_by_era")
+from strata.streaming.loaders import load_batches
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -35,64 +32,6 @@ def land_feeds(spark: SparkSession, fetch_root: str, layout: Layout, feeds: tupl
     return land_verdicts(spark, layout, landing_inputs(spark, fetch_root, feeds).select(*VERDICT_COLUMNS))
 
 
-def stored_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    """A loaded warehouse table, read fresh from storage; without rows before its first load."""
-    df = read_table(spark, layout, name)
-    if df is None:
-        cols = ", ".join(f"{c} {'bigint' if c in ('id', 'era_id', 'value', 'link_id') else 'string'}"
-                         for c in TABLES[name].output_columns)
-        df = spark.createDataFrame([], cols)
-    return df
-
-
-def warehouse_of(spark: SparkSession, layout: Layout) -> M.Warehouse:
-    """All loaded warehouse tables."""
-    return M.Warehouse({name: stored_table(spark, layout, name) for name in TABLES})
-
-
-def mart_frames(w: M.Warehouse) -> dict[str, DataFrame]:
-    return {
-        "mart_category_counts": M.category_counts(w["categories"], w["category_members"]),
-        "mart_skill_counts": M.skill_counts(w["skill_members"]),
-        "mart_entity_scores": M.entity_scores(w["entity_stats"]),
-        "mart_category_by_era": M.category_by_era(M.entries_of(w)),
-    }
-
-
-def publish(spark: SparkSession, layout: Layout) -> list[str]:
-    """Register the four marts as temporary views over the current warehouse tables.
-
-    A view is bound to the files listed when it is registered, so call this again after each
-    load; readers then see the new rows.
-    """
-    for name, df in mart_frames(warehouse_of(spark, layout)).items():
-        df.createOrReplaceTempView(name)
-    return list(MART_VIEWS)
-
-
-def share(spark: SparkSession, layout: Layout) -> None:
-    """Name the four marts in the catalog, where every session finds them, also one started later.
-
-    Each call writes the marts' current rows as a new version and then moves the names to it, so a
-    reader sees all of one version. Call it again after each load. Sessions of other applications
-    find the names where the catalog is a shared one.
-    """
-    version = uuid.uuid4().hex
-    for name, rows in mart_frames(warehouse_of(spark, layout)).items():
-        rows.write.parquet(layout.mart(name, version))
-        spark.sql(f"CREATE OR REPLACE VIEW default.{name} AS SELECT * FROM parquet.`{layout.mart(name, version)}`")
-
-
-def shared_marts(session: SparkSession) -> DataFrame:
-    """The shared marts as ``session`` reads them, one row per value: mart, name, measure, value."""
-    def values(mart: str) -> DataFrame:
-        rows = session.table(f"default.{mart}")
-        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("bigint").alias("value")) for c in rows.columns[1:]]
-        return rows.select(F.lit(mart).alias("mart"), F.col(rows.columns[0]).alias("name"), F.inline(F.array(*measures)))
-
-    return _union([values(mart) for mart in MART_VIEWS])
-
-
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rows per warehouse table, as one small DataFrame."""
     w = warehouse_of(spark, layout)
@@ -108,8 +47,8 @@ def run_full_load(spark: SparkSession, fetch_root: str, layout: Layout, user: st
 
     Every step only handles what is new: landing skips keys already landed, staging skips
     landing batches already staged and each table loads only staging batches it has not
-    consumed, so running the job again on the same input changes nothing. The views are
-    published after all loads have finished.
+    consumed, so running the job again on the same input changes nothing. The marts are
+    published after all loads have finished, and follow every later load.
     """
     land_feeds(spark, fetch_root, layout)
     stage(spark, layout, FEED_ORDER, user, when)
@@ -173,20 +112,19 @@ def stage_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load a fresh warehouse, publish the mart views and count what a SQL read of each returns."""
+    """Load a fresh warehouse with its marts and count what a SQL read of each returns."""
     layout = Layout(new_work_folder(spark, "views"))
     run_full_load(spark, sf_dir, layout)
     return _union([
-        spark.sql(f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {v}") for v in MART_VIEWS
+        spark.sql(f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {v}") for v in MARTS
     ])
 
 
 def share_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load a fresh warehouse, share its marts and return what another session reads."""
+    """Load a fresh warehouse with its marts and return what another session reads."""
     layout = Layout(new_work_folder(spark, "shared"))
     run_full_load(spark, sf_dir, layout)
-    share(spark, layout)
-    return shared_marts(spark.newSession())
+    return published_values(spark.newSession())
 
 
 def refresh_eras(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.jobs import land_feeds, stored_table
+from strata.plans.jobs import land_feeds
 from strata.plans.specs import TABLES
+from strata.plans.stored import table_or_empty
 from strata.session import new_work_folder
 from strata.sources.landing import Layout
 from strata.sources.staging import stage
@@ -22,7 +23,7 @@ def run_table_load(spark: SparkSession, fetch_root: str, layout: Layout, table:
     land_feeds(spark, fetch_root, layout, (feed,))
     stage(spark, layout, (feed,))
     load_batches(spark, layout, [table])
-    return stored_table(spark, layout, table)
+    return table_or_empty(spark, layout, table)
 
 
 def _load(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:

@@ -11,16 +11,17 @@ from strata.plans.documents import landed_documents
 from strata.plans.specs import TABLES, TableSpec
 
 
-def table_rows(docs: DataFrame, spec: TableSpec, start: int = 0, link_ids: bool = True) -> DataFrame:
+def table_rows(docs: DataFrame, spec: TableSpec, start: int = 0, link_ids: bool = True,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of one warehouse table from a DataFrame of landed documents (``document``, ``page``).
 
     Required columns are guarded so that a NULL fails the load; link tables get dense ids
-    ``start+1 ..`` when ``link_ids`` is set.
+    ``start+1 ..`` when ``link_ids`` is set. ``keep`` passes columns of ``docs`` through.
     """
-    rows = require_not_null(normalize(docs, spec), spec.required, spec.name)
+    rows = require_not_null(normalize(docs, spec, keep=keep), spec.required, spec.name)
     if spec.link_id and link_ids:
         rows = with_link_ids(rows, start)
-    return rows.select(*spec.output_columns) if (spec.link_id and link_ids) else rows.select(*[c.name for c in spec.columns])
+    return rows.select(*keep, *(spec.output_columns if spec.link_id and link_ids else [c.name for c in spec.columns]))
 
 
 def keys_read(tables: list[str]) -> dict[str, tuple[str, ...]]:

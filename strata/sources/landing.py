@@ -77,8 +77,12 @@ class Layout:
     def fetches(self, feed: str) -> str:
         return self._join("fetches", feed)
 
-    def mart(self, name: str, version: str) -> str:
-        return self._join("marts", name, version)
+    @property
+    def published(self) -> str:
+        return self._join("marts", "_published")
+
+    def marts(self, state: str) -> str:
+        return self._join("marts", state)
 
     def checkpoint(self, name: str) -> str:
         return self._join("checkpoints", name)

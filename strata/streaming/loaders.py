@@ -1,10 +1,7 @@
 """Warehouse loaders: each table consumes its feed's staging table at its own pace.
 
-Table layout: ``warehouse/<table>/batch=<n>/`` plus ``warehouse/_consumed/<table>/batch=<n>/``
-(how many staged documents that batch consumed). A batch's rows are written to its own
-partition with overwrite, so a replayed batch replaces its rows instead of adding them again,
-and link ids continue from the rows of earlier batches only, which keeps them identical on
-replay. Two ways to drive a table, one per warehouse folder:
+A batch's rows replace themselves when it is loaded again (see ``strata.plans.stored``). After a load the
+published marts are renewed. Two ways to drive a table, one per warehouse folder:
 
 * batch: ``load_batches`` loads every staging batch the table has not consumed yet, in order;
 * stream: ``start_loader`` reads the staging table as a file stream with its own checkpoint
@@ -17,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.specs import TABLES, TableSpec
-from strata.plans.warehouse import table_rows
+from strata.plans.published import renew
+from strata.plans.specs import TABLES
+from strata.plans.stored import append_batch, consumed
 from strata.sources.landing import Layout, read_if_exists
 from strata.sources.paths import folder_exists
 
@@ -28,23 +26,6 @@ STAGING_SCHEMA = (
 )
 
 
-def consumed_log(layout: Layout, table: str) -> str:
-    return layout.table(f"_consumed/{table}")
-
-
-def append_batch(spark: SparkSession, layout: Layout, spec: TableSpec, docs: DataFrame, batch: int) -> None:
-    """Load one batch of staged documents into one warehouse table (replay safe)."""
-    path = layout.table(spec.name)
-    start = 0
-    if spec.link_id:
-        existing = read_if_exists(spark, path)
-        if existing is not None:
-            start = existing.where(F.col("batch") < batch).count()
-    rows = table_rows(docs, spec, start, link_ids=spec.link_id)
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
-    docs.agg(F.count(F.lit(1)).alias("docs")).write.mode("overwrite").parquet(f"{consumed_log(layout, spec.name)}/batch={batch}")
-
-
 def _batches(df: DataFrame | None) -> set[int]:
     return set() if df is None else {int(r[0]) for r in df.select("batch").distinct().collect()}
 
@@ -55,19 +36,26 @@ def load_batches(spark: SparkSession, layout: Layout, tables: list[str]) -> list
     Only batch numbers (one per landing run) reach the driver.
     """
     done = []
+    loaded = consumed(spark, layout)
     for table in tables:
         spec = TABLES[table]
         staging = read_if_exists(spark, layout.staging(spec.feed))
-        todo = sorted(_batches(staging) - _batches(read_if_exists(spark, consumed_log(layout, table))))
+        todo = sorted(_batches(staging) - _batches(loaded.where(F.col("table_name") == table)))
         for batch in todo:
             append_batch(spark, layout, spec, staging.where(F.col("batch") == batch), batch)
             done.append((table, batch))
+    if done:
+        renew(spark, layout)
     return done
 
 
 def start_loader(spark: SparkSession, layout: Layout, table: str, available_now: bool = True,
-                 interval: str = "5 minutes", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the consumer that loads ``table`` from its feed's staging table as a stream."""
+                 interval: str = "5 minutes", max_files_per_trigger: int | None = None,
+                 renew_marts: bool = True) -> StreamingQuery:
+    """Start the consumer that loads ``table`` from its feed's staging table as a stream.
+
+    Without ``renew_marts`` the caller renews the published marts.
+    """
     spec = TABLES[table]
     reader = spark.readStream.schema(STAGING_SCHEMA)
     if max_files_per_trigger:
@@ -77,6 +65,8 @@ def start_loader(spark: SparkSession, layout: Layout, table: str, available_now:
     def load(batch: DataFrame, epoch: int) -> None:
         if not batch.isEmpty():
             append_batch(batch.sparkSession, layout, spec, batch, epoch)
+            if renew_marts:
+                renew(batch.sparkSession, layout)
 
     writer = source.writeStream.foreachBatch(load).option("checkpointLocation", layout.checkpoint(f"load_{table}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -89,23 +79,18 @@ def run_loaders(spark: SparkSession, layout: Layout, tables: list[str], availabl
     A table whose feed has no staging table yet has nothing to consume and is skipped.
     """
     ready = [t for t in tables if folder_exists(layout.staging(TABLES[t].feed))]
-    queries = [start_loader(spark, layout, t, available_now) for t in ready]
+    queries = [start_loader(spark, layout, t, available_now, renew_marts=not available_now) for t in ready]
     errors = []
     for q in queries:
         try:
             q.awaitTermination()
         except Exception as err:  # collected so that every consumer is waited for first
             errors.append(err)
+    if available_now:
+        renew(spark, layout)
     if errors:
         raise errors[0]
 
 
-def read_table(spark: SparkSession, layout: Layout, table: str) -> DataFrame | None:
-    """A loaded warehouse table without its batch column, or None before its first load."""
-    df = read_if_exists(spark, layout.table(table))
-    return None if df is None else df.drop("batch")
-
-
 def docs_consumed(spark: SparkSession, layout: Layout, table: str) -> int:
-    log = read_if_exists(spark, consumed_log(layout, table))
-    return 0 if log is None else int(log.agg(F.sum("docs")).first()[0] or 0)
+    return int(consumed(spark, layout).where(F.col("table_name") == table).agg(F.sum("docs")).first()[0] or 0)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of
-from strata.plans import jobs, marts, quality, warehouse
+from strata.plans import jobs, loads, marts, quality, warehouse
 from strata.plans.documents import landed_documents, rejected_fetches
 from strata.plans.specs import FEED_ORDER, TABLES
 from strata.sources.landing import Layout, land, landed_index
 from strata.sources.staging import read_staging, stage
-from strata.streaming.loaders import append_batch, load_batches, read_table, run_loaders
+from strata.plans.published import MARTS, publish, published_values
+from strata.plans.stored import append_batch, read_table
+from strata.streaming.loaders import load_batches, run_loaders
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +45,8 @@ def test_full_load_counts_match_loaders_and_rerun_changes_nothing(spark, small):
     again = {r["table_name"]: r["row_count"] for r in jobs.run_full_load(spark, small, layout).collect()}
     assert again == first
     assert _files(os.path.join(layout.root, "landing")) == files
-    for view in jobs.MART_VIEWS:
-        assert spark.sql(f"SELECT count(*) FROM {view}").first()[0] > 0
+    for mart in MARTS:
+        assert_same_rows(rows_of(spark.sql(f"SELECT * FROM {mart}")), rows_of(getattr(marts, mart)(spark, small)), ordered=True)
 
 
 def test_landing_writes_each_key_once(spark, small):
@@ -182,16 +184,24 @@ def test_replayed_landing_batch_changes_nothing(spark, small):
     assert quarantine(spark, layout).where("batch = 2").count() == 0
 
 
-def test_other_sessions_read_shared_marts_and_follow_each_load(spark, small):
-    layout = _layout()
-    other = spark.newSession()
-    for feed in ("category", "skill"):
+def test_published_marts_follow_each_load_in_every_session(spark, small):
+    layout, other = _layout(), spark.newSession()
+    publish(spark, layout)
+    for feed, mart, load in (("category", "mart_category_counts", load_batches), ("skill", "mart_skill_counts", run_loaders)):
+        assert other.table(f"default.{mart}").count() == 0
         jobs.land_feeds(spark, small, layout, (feed,))
         stage(spark, layout, (feed,))
-        load_batches(spark, layout, [t for t, s in TABLES.items() if s.feed == feed])
-        jobs.share(spark, layout)
-        for mart, name in (("mart_category_counts", "category"), ("mart_skill_counts", "skill")):
-            expected = rows_of(getattr(marts, mart)(spark, small)) if name <= feed else []
-            assert_same_rows(rows_of(other.table(f"default.{mart}")), expected)
-    values = jobs.shared_marts(other).where("mart = 'mart_skill_counts' AND measure = 'member_count'")
+        load(spark, layout, [t for t, s in TABLES.items() if s.feed == feed])
+        assert_same_rows(rows_of(other.table(f"default.{mart}")), rows_of(getattr(marts, mart)(spark, small)), ordered=True)
+    values = published_values(other).where("mart = 'mart_skill_counts' AND measure = 'member_count'")
     assert_same_rows(rows_of(values, ["name", "value"]), rows_of(marts.mart_skill_counts(spark, small), ["skill", "member_count"]))
+    folders = sorted(os.listdir(os.path.join(layout.root, "marts")))
+    publish(spark, layout)
+    assert sorted(os.listdir(os.path.join(layout.root, "marts"))) == folders and len(folders) == 4
+
+
+def test_a_table_that_is_loaded_again_keeps_its_rows_and_ids(spark, small):
+    layout = _layout()
+    first = rows_of(loads.run_table_load(spark, small, layout, "category_members"))
+    assert sorted(r[0] for r in first) == list(range(1, len(first) + 1))
+    assert_same_rows(rows_of(loads.run_table_load(spark, small, layout, "category_members")), first)
