@@ -74,6 +74,10 @@ class Layout:
     def era_checks(self) -> str:
         return self._join("era_checks")
 
+    @property
+    def applied_refetches(self) -> str:
+        return self._join("applied_refetches")
+
     def fetches(self, feed: str) -> str:
         return self._join("fetches", feed)
 
