@@ -123,7 +123,7 @@ def exact_groups(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` without the rows whose text another document keeps; all columns stay as they are."""
     dropped = exact_groups(docs, capacity).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
+from strata.llm.shared import new_work_folder, read_table, through_file, whole_text, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,7 +35,7 @@ BLOCK_SHINGLES = 1 << 17
 
 
 def word_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, r"\s+"), lambda word: F.xxhash64(word))
+    return F.transform(words_of(text), lambda word: F.xxhash64(word))
 
 
 @dataclass
@@ -313,4 +313,4 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class, that with the smallest doc_id; all columns stay as they are."""
     dropped = near_groups(docs, similarity).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

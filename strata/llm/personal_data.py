@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.located import located
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
+from strata.llm.located import located, touched
+from strata.llm.shared import bind, new_work_folder, read_table, through_file, whole_text
 
 # A run of characters that fails at its start fails everywhere, so a match begins where a run does or
 # where the last match ended. That and the possessive quantifiers keep long runs linear.
@@ -62,15 +62,14 @@ def patterned(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans(order, kind) for order, kind in enumerate(KINDS)]))
 
 
-def _judged(match: Column, base: Column) -> Column:
-    """Votes (1 personal, 0 not, -1 no opinion) and features (0 or 1) of a candidate."""
+def _judged(match: Column, same: Column) -> Column:
+    """Votes (1 personal, 0 not, -1 no opinion) and features (0 or 1) of a candidate; ``same``: a fixed pattern has it."""
     n, word = F.length(_digits(match["match"])), F.lower(F.regexp_extract(match["before"], r"(\p{L}+)[^\p{L}]*$", 1))
     text = match["match"]
     grouped = text.rlike(r"[0-9)][ .-]+[0-9]{3}[ .-]+[0-9]{2,4}$")
     dotted = text.rlike(r"^[0-9]+(\.[0-9]+)+$")
     plain = text.rlike(r"^[0-9]+$")
     contact, other = word.rlike(f"^(?:{CONTACT_WORDS})$"), word.rlike(f"^(?:{OTHER_WORDS})$")
-    same = F.exists(base, lambda b: (b["start"] < match["end"]) & (match["start"] < b["end"]) & (b["kind"] != "ip"))
 
     def vote(yes: Column, no: Column) -> Column:
         return F.when(yes, 1).when(no, 0).otherwise(-1)
@@ -116,9 +115,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = docs.select("doc_id", whole_text().alias("text"))
     found = text.select("doc_id", patterned(F.col("text")).alias("base"), located(F.col("text"), CANDIDATE).alias("candidates"))
-    found = through_file(
-        found.select("doc_id", "base", F.transform("candidates", lambda m: _judged(m, F.col("base"))).alias("candidates")),
-        new_work_folder(docs.sparkSession, "personal"))
+    judged = bind(touched(F.col("candidates"), F.filter("base", lambda b: b["kind"] != "ip")), lambda same: F.transform(
+        "candidates", lambda m, i: _judged(m, F.get(same, i)))).alias("candidates")
+    found = through_file(found.select("doc_id", "base", judged), new_work_folder(docs.sparkSession, "personal"))
     seen = found.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.features").agg(F.count(F.lit(1)).alias("n")).collect()
     added = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     if seen:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from strata.session import new_work_folder
 from strata.sources.tables import read_table
 
-__all__ = ["bind", "new_work_folder", "read_table", "through_file", "whole_text"]
+__all__ = ["bind", "new_work_folder", "read_table", "through_file", "whole_text", "words_of"]
+
+# Scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -18,6 +21,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The words of ``text`` as an array: what stands between white space, and every character of a script without it."""
+    each = rf"\s+|(?<={UNSPACED})(?!\s)|(?<!\s)(?={UNSPACED})"
+    return F.when(text.rlike(UNSPACED), F.split(text, each)).otherwise(F.split(text, r"\s+"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, also where ``body`` uses it in a lambda."""
     return F.element_at(F.transform(F.array(value), body), 1)

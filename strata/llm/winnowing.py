@@ -14,11 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import bind, whole_text
+from strata.llm.shared import bind, whole_text, words_of
 
 GRAM = 5
 WINDOW = 8
-WORD_ENDS = r"\s+"
 # A hash and its word position, counted backwards from POSITIONS, share one number: the smaller of
 # two numbers is then the smaller hash and, on ties, the later position.
 POSITIONS = (1 << 31) - 1
@@ -26,8 +25,8 @@ POSITIONS = (1 << 31) - 1
 
 def _runs(text: Column, gram: int) -> Column:
     """One number per word: the hash of the run that it begins, above the word's reversed position."""
-    words = F.transform(F.split(text, WORD_ENDS), lambda word: F.xxhash64(word))
-    return bind(words, lambda all_words: F.transform(all_words, lambda word, i: F.xxhash64(
+    hashed = F.transform(words_of(text), lambda word: F.xxhash64(word))
+    return bind(hashed, lambda all_words: F.transform(all_words, lambda word, i: F.xxhash64(
         word, *[F.get(all_words, i + k) for k in range(1, gram)]).bitwiseAND(~POSITIONS).bitwiseOR(F.lit(POSITIONS) - i)))
 
 

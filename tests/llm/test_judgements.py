@@ -2,10 +2,13 @@
 
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import chat_tree, mixing, personal_data, secrets, toxicity, url_filter
+from strata.llm.located import touched
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -180,3 +183,25 @@ def test_long_shared_turns_are_written_once(spark):
     paths = chat_tree.conversation_paths(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
     rows = chat_tree.format_conversations(paths, sequence_tokens=80).collect()
     assert len(rows) == 1 and len(rows[0]["leaves"]) == 5 and len(rows[0]["nodes"]) == 6
+
+
+def test_a_text_with_very_many_matches_takes_seconds(spark):
+    text = " ".join(f"é10.0.{i % 200}.{i % 250} +49 30 1234{i % 1000:04d}" for i in range(50_000))
+    began = time.monotonic()
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    ips, phones = ([(s["start"], s["end"]) for s in row["base"] if s["kind"] == kind] for kind in ("ip", "phone"))
+    assert ips == [m.span() for m in re.finditer(r"10\.[0-9.]+", text)]
+    assert phones == [m.span() for m in re.finditer(r"\+49 30 [0-9]+", text)]
+    assert time.monotonic() - began < 120
+
+
+def test_touched_spans_equal_comparing_all(spark):
+    rng = random.Random(10)
+    for _ in range(20):
+        places = sorted(rng.sample(range(100), 2 * rng.randrange(1, 10)))
+        spans = list(zip(places[::2], places[1::2]))
+        others = [(a, a + rng.randrange(1, 9)) for a in (rng.randrange(100) for _ in range(rng.randrange(5)))]
+        kind = "array<struct<start:int,end:int>>"
+        row = spark.createDataFrame([(spans, others)], f"spans {kind}, others {kind}")
+        expected = [any(a < end and start < b for a, b in others) for start, end in spans]
+        assert row.select(touched(F.col("spans"), F.col("others"))).first()[0] == expected

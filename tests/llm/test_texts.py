@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, exact_dedup, near_dedup, winnowing
+from strata.llm.shared import words_of
 
 SCHEMA = "doc_id long, text string, leaf string, n_bytes int"
 ODD = [None, "", " ", "a", "a", "  a\n", "é😀 中文", "word " * 3000, "x" * 20_000]
@@ -115,6 +116,31 @@ def test_rarest_shingles_find_every_pair_that_is_alike(spark):
     assert alike and alike <= found and all(a >= 30 and b >= 30 for a, b in found)
 
 
+def test_copies_in_scripts_without_spaces_are_near(spark):
+    # Made-up strings of Chinese and Thai characters; every second one has a single character changed.
+    rng, texts = random.Random(9), []
+    for first, n in ((0x4E00, 3000), (0x0E01, 40)) * 4:
+        text = "".join(chr(first + rng.randrange(n)) for _ in range(600))
+        texts += [text, f"{text[:300]}b{text[301:]}"]
+    docs = frame(spark, texts)
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_groups(docs).collect()}
+    assert classes == {i: i - i % 2 for i in range(len(texts))}
+    marked = docs.groupBy(F.floor(F.col("doc_id") / 2)).agg(F.min_by("text", "doc_id").alias("a"), F.max_by("text", "doc_id").alias("b"))
+    assert marked.select(F.min(winnowing.likeness(winnowing.marks(F.col("a")), winnowing.marks(F.col("b"))))).first()[0] > 0.9
+
+
+def test_words_of_mixed_scripts(spark):
+    texts = ["a  b\tc", "中文 ab字。x", "", " a"]
+    got = [r["w"] for r in frame(spark, texts).orderBy("doc_id").select(words_of(F.col("text")).alias("w")).collect()]
+    assert got == [["a", "b", "c"], ["中", "文", "ab", "字", "。x"], [""], ["", "a"]]
+
+
+def test_columns_named_like_the_operators_own_stay(spark):
+    docs = frame(spark, ["one text", "one text", "other"]).withColumnRenamed("leaf", "_dropped")
+    for kept in (near_dedup.drop_near_copies(docs), exact_dedup.drop_exact_copies(docs)):
+        assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 2}
+
+
 def test_near_copies_without_doc_id_stay(spark):
     docs = spark.createDataFrame([(None, "one text"), (None, "another text"), (3, "one text")], "doc_id long, text string")
     got = near_dedup.near_groups(docs).collect()
