@@ -12,8 +12,11 @@ from strata.sources.tables import read_table
 
 __all__ = ["bind", "new_work_folder", "read_table", "through_file", "whole_text", "words_of"]
 
-# Scripts that put no spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+# Characters of scripts that put no spaces between words, from Thai to Han. All of them stand beyond the alphabets
+# of most texts, which one cheap range tells.
+UNSPACED = (r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{2FDF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+            r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
+BEYOND = r"[^\x00-\x{DFF}]"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -24,7 +27,8 @@ def whole_text(column: str = "text") -> Column:
 def words_of(text: Column) -> Column:
     """The words of ``text`` as an array: what stands between white space, and every character of a script without it."""
     each = rf"\s+|(?<={UNSPACED})(?!\s)|(?<!\s)(?={UNSPACED})"
-    return F.when(text.rlike(UNSPACED), F.split(text, each)).otherwise(F.split(text, r"\s+"))
+    beyond = (F.octet_length(text) > F.length(text)) & text.rlike(BEYOND)
+    return F.when(beyond & text.rlike(UNSPACED), F.split(text, each)).otherwise(F.split(text, r"\s+"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
