@@ -78,6 +78,10 @@ class Layout:
     def applied_refetches(self) -> str:
         return self._join("applied_refetches")
 
+    @property
+    def fetch_attempts(self) -> str:
+        return self._join("fetch_attempts")
+
     def fetches(self, feed: str) -> str:
         return self._join("fetches", feed)
 
