@@ -111,3 +111,33 @@ def rotate_history(doc: Column, keys: Iterable[str], current: str = "categories"
 def document_json(doc: Column) -> Column:
     """Serialise a Variant document to JSON text (object keys come out sorted)."""
     return F.to_json(doc)
+
+
+# Strings, numbers and what stands between them, in JSON text.
+_TOKENS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.E-]*+|[^"0-9-]++'
+_FLOATING = r"[0-9]E-?[0-9]|[0-9]\.0(?:[,}\]]|$)"
+
+
+def _plain_number(number: Column) -> Column:
+    """A JSON number written out without an exponent and without closing zeros behind the point."""
+    whole, part = F.regexp_extract(number, r"^-?([0-9]+)", 1), F.regexp_extract(number, r"\.([0-9]+)", 1)
+    digits = F.regexp_replace(F.concat(whole, part), "^0+", "")
+    kept = F.regexp_replace(digits, "0+$", "")
+    power = F.coalesce(F.regexp_extract(number, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0)) - F.length(part) + F.length(digits) - F.length(kept)
+    padded = F.lpad(kept, F.greatest(F.length(kept), 1 - power), F.lit("0"))
+    point = F.concat(F.left(padded, F.length(padded) + power), F.lit("."), F.right(padded, -power))
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.when(kept == "", "0").when(power >= 0, F.concat(sign, kept, F.repeat(F.lit("0"), power))).otherwise(F.concat(sign, point))
+
+
+def canonical_json(doc: Column) -> Column:
+    """JSON text that is equal for equal JSON values: keys sorted, every number written out the same way.
+
+    Only numbers that came with an exponent are held as floating-point values and need to be written anew.
+    """
+    def respelt(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0))
+        return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _plain_number(t)).otherwise(t)), "")
+
+    text = document_json(doc)
+    return F.when(text.rlike(_FLOATING), respelt(text)).otherwise(text)

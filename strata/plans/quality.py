@@ -194,11 +194,11 @@ def membership_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refetch_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents whose pruned content changed between valid fetches.
 
-    Contents are compared as JSON values through a SHA-256 digest of the canonical Variant text
-    (object keys sorted), so only 32 bytes per fetch are shuffled.
+    Contents are compared as JSON values through a SHA-256 digest of their canonical text
+    (keys sorted, numbers spelt alike), so only 32 bytes per fetch are shuffled.
     """
     docs = valid_documents(spark, sf_dir, rotate=False).select(
-        "feed", "doc_id", "page", "fetch_id", F.sha2(D.document_json(F.col("document")), 256).alias("_digest")
+        "feed", "doc_id", "page", "fetch_id", F.sha2(D.canonical_json(F.col("document")), 256).alias("_digest")
     )
     per_doc = docs.groupBy("feed", "doc_id", "page").agg(
         F.count_distinct("_digest").cast("bigint").alias("versions"),

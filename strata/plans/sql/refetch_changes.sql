@@ -1,17 +1,3 @@
-, contents AS (
-    SELECT feed, doc_id, page, fetch_id,
-           CASE feed
-               WHEN 'entity' THEN json_object('id', body->'$.id', 'name', body->'$.name', 'stats', body->'$.stats',
-                                              'past_categories', body->'$.past_categories', 'categories', body->'$.categories',
-                                              'page', body->'$.page')
-               WHEN 'category' THEN json_object('id', body->'$.id', 'name', body->'$.name', 'members', body->'$.members', 'page', body->'$.page')
-               WHEN 'skill' THEN json_object('id', body->'$.id', 'name', body->'$.name', 'learned_by', body->'$.learned_by', 'page', body->'$.page')
-               WHEN 'family' THEN json_object('id', body->'$.id', 'name', body->'$.name', 'varieties', body->'$.varieties', 'page', body->'$.page')
-               ELSE json_object('id', body->'$.id', 'name', body->'$.name', 'families', body->'$.families',
-                                'categories', body->'$.categories', 'page', body->'$.page')
-           END AS content
-    FROM valid
-)
 SELECT feed, doc_id, page, CAST(count(DISTINCT content) AS BIGINT) AS versions,
        min(fetch_id) AS first_fetch_id, max(fetch_id) AS last_fetch_id
 FROM contents GROUP BY feed, doc_id, page HAVING count(DISTINCT content) >= 2

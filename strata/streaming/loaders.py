@@ -10,6 +10,8 @@ published marts are renewed. Two ways to drive a table, one per warehouse folder
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,26 +27,32 @@ STAGING_SCHEMA = (
     "loaded_by string, loaded_at timestamp"
 )
 
+TABLES_AT_ONCE = 4
+
 
 def _batches(df: DataFrame | None) -> set[int]:
     return set() if df is None else {int(r[0]) for r in df.select("batch").distinct().collect()}
 
 
-def load_batches(spark: SparkSession, layout: Layout, tables: list[str]) -> list[tuple[str, int]]:
-    """Load, table by table and in batch order, every staging batch a table has not consumed yet.
+def load_batches(spark: SparkSession, layout: Layout, tables: list[str], renew_marts: bool = True) -> list[tuple[str, int]]:
+    """Load, for each table in batch order, every staging batch a table has not consumed yet.
 
-    Only batch numbers (one per landing run) reach the driver.
+    Only batch numbers (one per landing run) reach the driver. Without ``renew_marts`` the caller renews the published marts.
     """
-    done = []
     loaded = consumed(spark, layout)
-    for table in tables:
+
+    def load(table: str) -> list[tuple[str, int]]:
         spec = TABLES[table]
         staging = read_if_exists(spark, layout.staging(spec.feed))
         todo = sorted(_batches(staging) - _batches(loaded.where(F.col("table_name") == table)))
         for batch in todo:
             append_batch(spark, layout, spec, staging.where(F.col("batch") == batch), batch)
-            done.append((table, batch))
-    if done:
+        return [(table, batch) for batch in todo]
+
+    # Tables do not depend on each other; side by side, small loads do not leave the cluster idle between their jobs.
+    with ThreadPool(TABLES_AT_ONCE) as pool:
+        done = [found for loads in pool.map(load, tables) for found in loads]
+    if done and renew_marts:
         renew(spark, layout)
     return done
 

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck, rows_of, sql_rows
-from strata.plans import documents, histories, loads, marts, profiles, quality, sql, warehouse
+from strata.plans import affinity, documents, histories, loads, marts, profiles, quality, repairs, sql, versions, warehouse
 from strata.plans.specs import TABLES
 
-MODULES = (documents, histories, loads, marts, profiles, quality)
+MODULES = (affinity, documents, histories, loads, marts, profiles, quality, repairs, versions)
 ORDERED = {"mart_category_counts", "mart_skill_counts", "mart_entity_scores", "mart_category_by_era"}
 QUERY_FUNCTION = {"refresh_eras": (quality, "era_check_replay"), "land_documents": (documents, "landed_documents")}
 
