@@ -5,7 +5,9 @@ directory starts with one bucket and doubles: a bucket whose texts exceed the ca
 the next bit. Texts that share all counted bits cannot be split apart, so such a bucket becomes a
 chain of pages instead. One owner task at a time works through a page in key order, chains texts
 whose hashes collide and compares their bytes. A key held by a third of all rows is therefore
-spread over many pages and every task keeps only the distinct texts of one hash in memory.
+spread over many pages and every task keeps only the distinct texts of one hash in memory. Where a
+bucket has several pages, one text for each chain entry is then compared across them. A group is
+named by its key and chain entry, so only equal bytes make texts equal.
 """
 
 from __future__ import annotations
@@ -19,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
+from strata.llm.shared import new_work_folder, read_table, through_file, unused, whole_text
 
 # Space, tab, line feed, vertical tab, form feed and carriage return do not tell texts apart.
 IGNORED = " \t\n\x0b\f\r"
 BUCKET_BYTES = 16 << 20
 ROW_BYTES = 64  # what a row costs beside its text, so that many empty texts also fill a bucket
-PLACED = "doc_id long, n_chars long, text_sha256 string"
+ENTRY = ["key", "page", "entry"]
+PLACED = "doc_id long, n_chars long, text_sha256 string, key long, page int, entry int, shown binary"
+SAME = "key long, page int, entry int, first_page int, first_entry int"
 
 
 def normalised(text: Column) -> Column:
@@ -71,31 +75,49 @@ def directory(texts: DataFrame, capacity: int) -> tuple[int, DataFrame]:
 
 
 def chain_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive by page and key. Texts of one key form a chain; a row joins the entry with equal bytes."""
+    """Rows arrive by page and key. Texts of one key form a chain; a row joins the entry with equal bytes.
+
+    The row that opens an entry shows its text if the bucket has more pages to compare it with.
+    """
     at, chain = None, []
     for batch in batches:
         columns = batch.to_pydict()
-        digests = []
-        for *place, text in zip(columns["bucket"], columns["page"], columns["key"], columns["text"]):
+        digests, entries, shown = [], [], []
+        for *place, pages, text in zip(columns["bucket"], columns["page"], columns["key"], columns["pages"], columns["text"]):
             if place != at:
                 at, chain = place, []
-            digest = next((known for other, known in chain if other == text), None)
-            if digest is None:
-                digest = hashlib.sha256(text).hexdigest()
-                chain.append((text, digest))
-            digests.append(digest)
+            entry = next((i for i, (other, _) in enumerate(chain) if other == text), len(chain))
+            shown.append(text if entry == len(chain) and pages > 1 else None)
+            if entry == len(chain):
+                chain.append((text, hashlib.sha256(text).hexdigest()))
+            digests.append(chain[entry][1])
+            entries.append(entry)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["n_chars"], pa.array(digests, pa.string())], ["doc_id", "n_chars", "text_sha256"])
+            [batch["doc_id"], batch["n_chars"], pa.array(digests, pa.string()), batch["key"], batch["page"],
+             pa.array(entries, pa.int32()), pa.array(shown, pa.binary())],
+            ["doc_id", "n_chars", "text_sha256", *ENTRY, "shown"])
 
 
-def exact_groups(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
-    """Which document of equal texts stays: doc_id, keep_id, group_size, kept, text_sha256, one row per row.
+def match_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries of several pages arrive by key; each is matched with the first one that has equal bytes."""
+    at, chain = None, []
+    for batch in batches:
+        columns, first = batch.to_pydict(), []
+        for key, page, entry, text in zip(*(columns[c] for c in (*ENTRY, "shown"))):
+            if key != at:
+                at, chain = key, []
+            same = next((place for other, place in chain if other == text), None)
+            if same is None:
+                same = (page, entry)
+                chain.append((text, same))
+            first.append(same)
+        pages, entries = ([place[i] for place in first] for i in (0, 1))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[c] for c in ENTRY), pa.array(pages, pa.int32()), pa.array(entries, pa.int32())], [*ENTRY, "first_page", "first_entry"])
 
-    Texts are equal when identical after deleting white space (``IGNORED``); NULL counts as empty.
-    The row with the most code points in its original text stays, then the one with the smallest
-    doc_id. Rows repeated with one doc_id are each reported and counted, and all marked kept.
-    Other columns of ``docs`` are ignored. An empty table gives no rows.
-    """
+
+def _indexed(docs: DataFrame, capacity: int) -> DataFrame:
+    """``exact_groups`` with the ``key`` of each text."""
     folder = new_work_folder(docs.sparkSession, "exact-index")
     text = whole_text()
     texts = through_file(
@@ -107,23 +129,45 @@ def exact_groups(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
     bits, slots = directory(texts, capacity)
     pages = (
         texts.withColumn("prefix", _prefix(bits)).join(F.broadcast(slots), "prefix")
-        .select("doc_id", "n_chars", "key", "text", "bucket",
+        .select("doc_id", "n_chars", "key", "text", "bucket", "pages",
                 F.pmod(F.xxhash64("doc_id"), F.col("pages")).cast("int").alias("page"))
         .repartition("bucket", "page").sortWithinPartitions("bucket", "page", "key"))
-    # A text that fills several pages was compared within each; its digest names it across them.
     placed = through_file(pages.mapInArrow(chain_collisions, PLACED), f"{folder}/placed")
+    shown = placed.filter(F.col("shown").isNotNull()).select(*ENTRY, "shown").repartition("key").sortWithinPartitions(*ENTRY)
+    # Rows are counted for each entry, so those of a hot text never meet in one task.
     best = F.struct("n_chars", (-F.col("doc_id")).alias("rank"))
-    groups = placed.groupBy("text_sha256").agg(
-        F.max_by("doc_id", best).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return placed.join(groups, "text_sha256").select(
+    entries = placed.groupBy(*ENTRY).agg(F.max(best).alias("best"), F.count(F.lit(1)).alias("n"))
+    entries = through_file(entries.join(shown.mapInArrow(match_pages, SAME), ENTRY, "left").select(
+        *ENTRY, F.coalesce("first_page", "page").alias("first_page"), F.coalesce("first_entry", "entry").alias("first_entry"), "best", "n"),
+        f"{folder}/entries")
+    group = ["key", "first_page", "first_entry"]
+    groups = entries.groupBy(*group).agg((-F.max("best")["rank"]).alias("keep_id"), F.sum("n").alias("group_size"))
+    stays = entries.select(*ENTRY, *group[1:]).join(groups, group).select(*ENTRY, "keep_id", "group_size")
+    return placed.drop("shown").join(stays, ENTRY).select(
         "doc_id", "keep_id", "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256")
+        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256", "key")
+
+
+def exact_groups(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
+    """Which document of equal texts stays: doc_id, keep_id, group_size, kept, text_sha256, one row per row.
+
+    Texts are equal when identical after deleting white space (``IGNORED``); NULL counts as empty.
+    The row with the most code points in its original text stays, then the one with the smallest
+    doc_id. Rows repeated with one doc_id are each reported and counted, and all marked kept.
+    Other columns of ``docs`` are ignored. An empty table gives no rows.
+    """
+    return _indexed(docs, capacity).drop("key")
 
 
 def drop_exact_copies(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame:
-    """``docs`` without the rows whose text another document keeps; all columns stay as they are."""
-    dropped = exact_groups(docs, capacity).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` without the rows whose text another document keeps; all columns stay as they are.
+
+    Where several texts have one doc_id, only those that are copies go.
+    """
+    gone, key = unused(docs, "dropped_id"), unused(docs, "dropped_key")
+    dropped = _indexed(docs, capacity).filter(~F.col("kept")).select(F.col("doc_id").alias(gone), F.col("key").alias(key))
+    same = (F.col("doc_id") == F.col(gone)) & (F.xxhash64(normalised(whole_text())) == F.col(key))
+    return docs.join(dropped, same, "left_anti")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import count_tokens
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text
+from strata.llm.shared import new_work_folder, read_table, through_file, unused, whole_text
 
 LEVELS = ("domain", "lang", "source")
 SLICES = 4096  # parts of a source's shuffled order that are summed before the last one is cut exactly
@@ -132,12 +132,13 @@ def mix(docs: DataFrame, mixture: Mixture = PRODUCTION, domain: Column | None =
         ordered.join(last, ["leaf", "slice"]).withColumn("reached", F.col("before") + F.sum("tokens").over(in_slice))
         .filter(F.col("reached") - F.col("tokens") < F.col("rest")).groupBy("leaf").agg(F.max("place").alias("cut")))
     plan = through_file(plan.join(cuts, "leaf", "left"), f"{folder}/plan")
-    own = docs.withColumn("_leaf", F.struct(*[n.alias(level) for n, level in zip(names, LEVELS)]))
+    leaf, take, copy = (unused(docs, name) for name in ("taken_leaf", "taken_epochs", "taken_copy"))
+    epochs, cut = F.col(f"{take}.epochs"), F.col(f"{take}.cut")
+    times = epochs + F.when(order(epochs) <= cut, 1).otherwise(0)
+    own = docs.withColumn(leaf, F.struct(*[n.alias(level) for n, level in zip(names, LEVELS)]))
     return (
-        own.join(plan.withColumnRenamed("leaf", "_leaf").select("_leaf", F.struct("epochs", "cut").alias("_take")), "_leaf")
-        .withColumn("_copies", F.col("_take.epochs") + F.when(order(F.col("_take.epochs")) <= F.col("_take.cut"), 1).otherwise(0))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns]))
+        own.join(plan.select(F.col("leaf").alias(leaf), F.struct("epochs", "cut").alias(take)), leaf)
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), times))).drop(leaf, take, copy))
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

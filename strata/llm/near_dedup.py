@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.shared import new_work_folder, read_table, through_file, whole_text, words_of
+from strata.llm.shared import new_work_folder, read_table, through_file, unused, whole_text, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -311,6 +311,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest doc_id; all columns stay as they are."""
-    dropped = near_groups(docs, similarity).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` with one document of each class, that with the smallest doc_id; all columns stay as they are.
+
+    Rows with one doc_id count as one document, which goes or stays as a whole: give different texts ids of their own.
+    """
+    gone = unused(docs, "dropped_id")
+    dropped = near_groups(docs, similarity).filter(~F.col("kept")).select(F.col("doc_id").alias(gone))
+    return docs.join(dropped, F.col("doc_id") == F.col(gone), "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.session import new_work_folder
 from strata.sources.tables import read_table
 
-__all__ = ["bind", "new_work_folder", "read_table", "through_file", "whole_text", "words_of"]
+__all__ = ["bind", "new_work_folder", "read_table", "through_file", "unused", "whole_text", "words_of"]
 
 # Characters of scripts that put no spaces between words, from Thai to Han. All of them stand beyond the alphabets
 # of most texts, which one cheap range tells.
@@ -31,6 +31,14 @@ def words_of(text: Column) -> Column:
     return F.when(beyond & text.rlike(UNSPACED), F.split(text, each)).otherwise(F.split(text, r"\s+"))
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` is called that."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, also where ``body`` uses it in a lambda."""
     return F.element_at(F.transform(F.array(value), body), 1)

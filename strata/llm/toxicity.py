@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
@@ -24,7 +25,10 @@ from pyspark.sql import functions as F
 from strata.llm.shared import read_table, whole_text
 
 TOXIC_FROM = 0.7
-WORD = re.compile(r"\w+")
+# Letters, digits and underscores with the marks that combine with them, cut alike where words are learned and scored.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c).startswith("M"))
+WORD = re.compile(rf"[\w{MARKS}]+")
+SQL_WORD = r"[\p{L}\p{M}\p{N}_]+"
 STEMS = (4, 6)  # letters of a word whose counts back it up, widest group first
 SAMPLE_ROWS = 50_000  # labelled documents that the model is fitted on, at most
 MIN_COUNT = 3  # words and stems seen less often say no more than the next shorter stem
@@ -155,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(marked.filter(order < share)), "doc_id").withColumn(
         "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)).cast("int"))
     words = sample.select("toxic", "fold", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))).alias("word"))
+        F.regexp_extract_all(F.lower("text"), F.lit(SQL_WORD), F.lit(0)))).alias("word"))
     keys = F.array(F.col("word"), *[F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS])
     tally = [F.sum(F.when((F.col("fold") == f) & c, 1).otherwise(0)).alias(f"{n}{f}")
              for f in (0, 1) for n, c in (("toxic", F.col("toxic") == 1), ("both", F.lit(True)))]

@@ -5,10 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, exact_dedup, near_dedup, winnowing
+from strata.llm import byte_bpe, exact_dedup, near_dedup, toxicity, winnowing
 from strata.llm.shared import words_of
 
 SCHEMA = "doc_id long, text string, leaf string, n_bytes int"
@@ -146,3 +147,33 @@ def test_near_copies_without_doc_id_stay(spark):
     got = near_dedup.near_groups(docs).collect()
     assert sorted((str(r["doc_id"]), str(r["class_id"])) for r in got) == [("3", "3"), ("None", "3"), ("None", "None")]
     assert near_dedup.drop_near_copies(docs).count() == 3
+
+
+def test_texts_with_one_hash_stay_apart_on_and_across_pages():
+    place = {"bucket": 0, "key": 5, "pages": 2, "n_chars": 1}
+    rows = [place | {"page": page, "doc_id": i, "text": text} for i, (page, text) in enumerate(
+        [(0, b"a"), (0, b"b"), (0, b"a"), (1, b"b"), (1, b"c"), (1, b"a")])]
+    placed = pa.Table.from_batches(exact_dedup.chain_collisions(iter([pa.RecordBatch.from_pylist(rows[:2]), pa.RecordBatch.from_pylist(rows[2:])])))
+    assert placed["entry"].to_pylist() == [0, 1, 0, 0, 1, 2]
+    shown = placed.filter(placed["shown"].is_valid())
+    first = pa.Table.from_batches(exact_dedup.match_pages(iter(shown.to_batches()))).to_pylist()
+    names = {(r["page"], r["entry"]): (r["first_page"], r["first_entry"]) for r in first}
+    assert names == {(0, 0): (0, 0), (0, 1): (0, 1), (1, 0): (0, 1), (1, 1): (1, 1), (1, 2): (0, 0)}
+
+
+def test_words_keep_their_combining_marks_in_both_patterns(spark):
+    text = "हिन्दी भाषा, e\u0301te\u0301 naïve_x 中文 42!"
+    cut = spark.createDataFrame([(text,)], "text string").select(F.regexp_extract_all("text", F.lit(toxicity.SQL_WORD), F.lit(0))).first()[0]
+    assert cut == toxicity.WORD.findall(text) and cut[:2] == ["हिन्दी", "भाषा"]
+
+
+def test_no_text_is_lost_under_repeated_ids_or_clashing_names(spark):
+    rng = random.Random(9)
+    one, two, three = (" ".join(words(rng, 50)) for _ in range(3))
+    rows = [(1, one, 0, 0, 0), (2, one, 0, 0, 0), (2, two, 0, 0, 0), (3, three, 0, 0, 0), (3, three, 0, 0, 0), (4, one, 0, 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped_id int, dropped_key int, _dropped int")
+    exact = exact_dedup.drop_exact_copies(docs)
+    assert exact.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in exact.collect()) == sorted([(1, one), (2, two), (3, three), (3, three)])
+    near = near_dedup.drop_near_copies(docs.filter(F.col("text") != two))
+    assert near.columns == docs.columns and sorted(r["doc_id"] for r in near.collect()) == [1, 3, 3]
