@@ -80,18 +80,22 @@ def entity_debuts(family_members: DataFrame, era_families: DataFrame, initial_ca
     Equal to the maximum of ``greatest(family era, category era)`` over the four-way join, but
     computed as two per-entity maxima joined on entity, which never forms the cross product of
     an entity's families and categories. Entities missing either side have no debut.
+
+    Links per entity and per family grow with the warehouse, and a table cut out of arrays is many times larger
+    than the documents Spark judges it by. So these joins sort both sides and never gather one on the driver. Only tables with one row per category or era
+    are sent to all tasks.
     """
     family_era = (
-        family_members.join(era_families, "family", "inner")
+        family_members.join(era_families.hint("merge"), "family", "inner")
         .where(F.col("entity").isNotNull())
         .groupBy("entity").agg(F.max("era_id").alias("_family_era"))
     )
     category_era = era_categories.groupBy("category").agg(F.max("era_id").alias("_category_era"))
     original_era = (
-        initial_categories.join(category_era, "category", "inner")
+        initial_categories.join(F.broadcast(category_era), "category", "inner")
         .groupBy("entity").agg(F.max("_category_era").alias("_original_era"))
     )
-    return family_era.join(original_era, "entity", "inner").select(
+    return family_era.join(original_era.hint("merge"), "entity", "inner").select(
         "entity", F.greatest("_family_era", "_original_era").cast("bigint").alias("debut_era")
     )
 
@@ -115,7 +119,7 @@ def category_entries(categories: DataFrame, eras: DataFrame, family_members: Dat
     row whose era name is a known era, at the next existing era (NULL after the last one).
     """
     debuts = entity_debuts(family_members, era_families, initial_categories, era_categories)
-    entered = initial_categories.join(debuts, "entity", "inner").select(
+    entered = initial_categories.join(debuts.hint("merge"), "entity", "inner").select(
         "category", F.col("debut_era").alias("era_id"), "entity"
     )
     names = categories.select(F.col("name").alias("category")).distinct()
@@ -130,8 +134,8 @@ def category_entries(categories: DataFrame, eras: DataFrame, family_members: Dat
     successors = era_successor_table(eras)
     era_ids = eras.select(F.col("name").alias("era_name"), F.col("id").alias("_era"))
     change_events = (
-        category_history.join(era_ids, "era_name", "inner")
-        .join(successors, F.col("_era") == F.col("era_id"), "left")
+        category_history.join(F.broadcast(era_ids), "era_name", "inner")
+        .join(F.broadcast(successors), F.col("_era") == F.col("era_id"), "left")
         .select("category", F.col("next_era_id").alias("era_id"), "entity")
     )
     return debut_events.unionByName(change_events).distinct()

@@ -1,6 +1,7 @@
 """Physical plans of the read-only queries: no Python evaluation, pruned scans, bounded single-task steps."""
 
 import os
+import re
 
 import pytest
 
@@ -53,3 +54,11 @@ def test_loader_scan_reads_only_needed_columns(spark, data_dir):
     plan = _executed_plan(warehouse.computed_table(spark, os.path.join(data_dir, "sf0.001"), "categories"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("url" not in line.split("ReadSchema:")[-1] for line in scans)
+
+
+def test_entries_send_no_table_that_grows_with_entities_to_all_tasks(spark, data_dir):
+    entries = marts.category_entries_by_era(spark, os.path.join(data_dir, "sf0.001"))
+    entries.collect()
+    joins = re.findall(r"BroadcastHashJoin \[(\w+)#.*?(?:Inner|Left\w+), (\w+)", entries._jdf.queryExecution().executedPlan().toString())
+    assert joins and not {key for key, _ in joins} & {"entity", "family"}
+    assert {side for _, side in joins} == {"BuildRight"}
