@@ -56,8 +56,9 @@ def test_loader_scan_reads_only_needed_columns(spark, data_dir):
     assert scans and all("url" not in line.split("ReadSchema:")[-1] for line in scans)
 
 
-def test_entries_send_no_table_that_grows_with_entities_to_all_tasks(spark, data_dir):
-    entries = marts.category_entries_by_era(spark, os.path.join(data_dir, "sf0.001"))
+@pytest.mark.parametrize("query", ["category_entries_by_era", "mart_category_by_era"])
+def test_entries_send_no_table_that_grows_with_entities_to_all_tasks(spark, data_dir, query):
+    entries = getattr(marts, query)(spark, os.path.join(data_dir, "sf0.001"))
     entries.collect()
     joins = re.findall(r"BroadcastHashJoin \[(\w+)#.*?(?:Inner|Left\w+), (\w+)", entries._jdf.queryExecution().executedPlan().toString())
     assert joins and not {key for key, _ in joins} & {"entity", "family"}
