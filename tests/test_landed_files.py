@@ -1,12 +1,13 @@
-"""Writing and reading landed files: where a file is made, and what it holds."""
+"""Writing and reading landed files: where a file is made, what it holds, and how many tasks read them."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import functions as F
 
-from strata.sources import landing
+from strata.sources import landing, staging
 
 
 def test_files_are_made_outside_the_folder_that_tasks_share(tmp_path, monkeypatch):
@@ -32,3 +33,13 @@ def test_texts_are_read_whole_and_bad_bytes_replaced(spark, tmp_path):
     names = spark.createDataFrame([(name,) for name in contents], "filename string")
     got = dict(map(tuple, landing.read_text_files(names, str(tmp_path)).collect()))
     assert got == {"a.json": '{"é": 1}', "b.json": "�!", "c.json": ""}
+
+
+def test_staging_thousands_of_small_files_takes_one_task_a_core(spark, tmp_path):
+    layout = landing.Layout(f"file://{tmp_path}")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "1_0.json").write_text('{"id": 1}')
+    cores = spark.sparkContext.defaultParallelism
+    staging._stage_files(layout, spark.range(600 * cores).select(F.lit("1_0.json").alias("filename")), "era", 1, None, None)
+    assert staging.read_staging(spark, layout, "era").count() == 600 * cores
+    assert len(list((tmp_path / "staging").rglob("*.parquet"))) <= cores
