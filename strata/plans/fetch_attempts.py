@@ -25,11 +25,19 @@ MAX_ATTEMPTS = 3
 Source = Callable[[DataFrame], DataFrame]
 
 
+def with_bodies(due: DataFrame, answers: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join requests with their answers without sorting the answers.
+
+    A sort would hold many whole bodies in a task's memory. So the short requests are looked up, and each body only passes by.
+    """
+    return due.hint("shuffle_hash").join(answers, on, how)
+
+
 def over_http(parallelism: int = 2, pause: float = 0.2) -> Source:
     """A source that requests every URL, at most ``parallelism`` at once, with a ``pause`` in seconds after each."""
     def answers(due: DataFrame) -> DataFrame:
         got = fetch_documents(due.select("url").distinct(), parallelism=parallelism, pause=pause).where(F.col("status") == 200)
-        return due.join(got.select("url", "body"), "url").withColumn("answer_id", F.xxhash64("feed", "url", "attempt"))
+        return with_bodies(due, got.select("url", "body"), ["url"]).withColumn("answer_id", F.xxhash64("feed", "url", "attempt"))
 
     return answers
 
@@ -70,6 +78,7 @@ def run_attempts(spark: SparkSession, layout: Layout, urls: DataFrame, source: S
                 "feed", "url", F.lit(attempt).cast("bigint").alias("attempt"))
             if due.isEmpty():
                 continue
-            answers = due.join(source(due).select("feed", "url", "attempt", "answer_id", "body"), ["feed", "url", "attempt"], "left")
+            found = source(due).select("feed", "url", "attempt", "answer_id", "body")
+            answers = with_bodies(due, found, ["feed", "url", "attempt"], "left")
             judged(answers).write.mode("overwrite").parquet(f"{layout.fetch_attempts}/portion={last + 1}")
     return summary(recorded(spark, layout))

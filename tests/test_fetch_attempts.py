@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans.fetch_attempts import recorded, run_attempts
+from strata.plans.fetch_attempts import recorded, run_attempts, with_bodies
 from strata.sources.landing import Layout
 
 # Made-up answers by attempt: u1 answers at once, u2 after a failure and half a document, u3 with a document that cannot
@@ -34,3 +34,18 @@ def test_stops_change_no_row_and_answered_urls_are_not_asked_again(spark, tmp_pa
     more = urls.unionByName(spark.createDataFrame([("era", "u6")], urls.schema))
     assert run_attempts(spark, layout, urls, source).count() == 5 and len(calls) == n
     assert run_attempts(spark, layout, more, source).count() == 6 and recorded(spark, layout).count() == 14
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joining_requests_with_their_answers_sorts_no_bodies(spark, tmp_path, how):
+    spark.createDataFrame(ANSWERS, "feed string, url string, attempt long, answer_id long, body string").write.parquet(str(tmp_path / "answers"))
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for requests that are too many to be sent to all tasks
+    try:
+        joined = with_bodies(answers.select("feed", "url", "attempt"), answers, ["feed", "url", "attempt"], how)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == len(ANSWERS)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
