@@ -17,6 +17,7 @@ from strata.plans.documents import landed_documents
 from strata.plans.specs import FEED_ORDER, TABLES, Column, TableSpec
 from strata.plans.warehouse import keys_read, table_rows
 from strata.session import new_work_folder
+from strata.sources.tables import DOCUMENT_FILES
 
 URL = "_url_of_"
 
@@ -107,6 +108,6 @@ def repair_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Broken references with the names that their URLs lead to; repaired link tables go to a fresh folder."""
     folder = new_work_folder(spark, "repaired")
     keys = keys_read([r.table for r in REFERENCES])
-    landed_documents(spark, sf_dir, FEED_ORDER, carry=["fetch_id", "name", "document"], keys=keys).write.partitionBy("feed").parquet(f"{folder}/documents")
+    landed_documents(spark, sf_dir, FEED_ORDER, carry=["fetch_id", "name", "document"], keys=keys).write.options(**DOCUMENT_FILES).partitionBy("feed").parquet(f"{folder}/documents")
     docs = spark.read.schema("doc_id bigint, page bigint, name string, document variant, feed string").parquet(f"{folder}/documents")
     return write_repaired(docs, f"{folder}/tables")

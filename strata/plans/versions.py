@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions import documents as D
 from strata.plans.documents import LANDED_KEY, valid_documents
 from strata.session import new_work_folder
+from strata.sources.tables import DOCUMENT_FILES
 
 HISTORY_COLUMNS = [*LANDED_KEY, "version", "valid_from", "valid_to", "fetch_id", "fetches"]
 
@@ -49,12 +50,12 @@ def write_history(spark: SparkSession, fetch_root: str, folder: str) -> DataFram
     """
     valid_documents(spark, fetch_root, rotate=False).select(
         *LANDED_KEY, "fetch_id", "fetched_at", F.sha2(D.canonical_json(F.col("document")), 256).alias("digest"), "document",
-    ).write.parquet(f"{folder}/fetches")
+    ).write.options(**DOCUMENT_FILES).parquet(f"{folder}/fetches")
     fetches = spark.read.parquet(f"{folder}/fetches")
     contents = fetches.select(*LANDED_KEY, "fetch_id", "document")
     # Copies of a fetch record would repeat a version, so one of them is kept after the join has left few.
     history = versions(fetches.drop("document")).join(contents, [*LANDED_KEY, "fetch_id"]).dropDuplicates([*LANDED_KEY, "version"])
-    history.select(*HISTORY_COLUMNS, "document").write.parquet(f"{folder}/history")
+    history.select(*HISTORY_COLUMNS, "document").write.options(**DOCUMENT_FILES).parquet(f"{folder}/history")
     return spark.read.parquet(f"{folder}/history")
 
 

@@ -1,9 +1,11 @@
 """Writing and reading landed files: where a file is made, what it holds, and how many tasks read them."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import functions as F
 
@@ -43,3 +45,16 @@ def test_staging_thousands_of_small_files_takes_one_task_a_core(spark, tmp_path)
     staging._stage_files(layout, spark.range(600 * cores).select(F.lit("1_0.json").alias("filename")), "era", 1, None, None)
     assert staging.read_staging(spark, layout, "era").count() == 600 * cores
     assert len(list((tmp_path / "staging").rglob("*.parquet"))) <= cores
+
+
+def test_staged_documents_are_read_in_parts_of_bounded_size(spark, tmp_path):
+    """A reader holds many rows of a row group at once, so large documents must not share one."""
+    layout, cores = landing.Layout(f"file://{tmp_path}"), spark.sparkContext.defaultParallelism
+    (tmp_path / "landing").mkdir()
+    for i in range(12 * cores):
+        (tmp_path / "landing" / f"{i}_0.json").write_text(f'{{"id": {i}, "name": "{os.urandom(1 << 19).hex()}"}}')
+    names = spark.range(12 * cores).select(F.concat(F.col("id").cast("string"), F.lit("_0.json")).alias("filename"))
+    staging._stage_files(layout, names, "skill", 1, None, None)
+    files = [pq.ParquetFile(p).metadata for p in (tmp_path / "staging/skill/batch=1").glob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 12 * cores and max(groups) <= 8
